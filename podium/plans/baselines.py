@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.numeric import flag, ratio, round_half_even
 from podium.operators.evaluate import binary_metrics, roc_curve
-from podium.plans.features import ENTRY_ROWS_SQL, entry_rows, latest_results
+from podium.plans.features import ENTRY_ROWS_SQL, LATEST_RESULTS_SQL, entry_rows, latest_results
 from podium.plans.metric_sql import binary_metrics_sql, ratio_sql, roc_points_sql
 from podium.sources.tables import SourceTables
 
@@ -197,3 +197,17 @@ QUALIFYING_COVERAGE_BY_SEASON_SQL = f"""
 SELECT year, COUNT(*) AS entries, COUNT(*) FILTER (WHERE has_qualifying) AS with_qualifying,
        ROUND_EVEN({ratio_sql('COUNT(*) FILTER (WHERE has_qualifying)', 'COUNT(*)')}, 4) AS coverage
 FROM ({ENTRY_ROWS_SQL}) GROUP BY year"""
+FEATURE_TABLE_PROFILE_SQL = f"""
+WITH f AS ({ENTRY_ROWS_SQL}),
+dn AS (SELECT DISTINCT driver_nationality AS n FROM f WHERE driver_nationality IS NOT NULL),
+cn AS (SELECT DISTINCT constructor_nationality AS n FROM f WHERE constructor_nationality IS NOT NULL)
+SELECT (SELECT COUNT(*) FROM results) AS results_rows,
+       (SELECT COUNT(DISTINCT resultId) FROM results) AS distinct_results,
+       (SELECT COUNT(*) FROM ({LATEST_RESULTS_SQL}) WHERE grid > 0) AS grid_ok,
+       (SELECT COUNT(*) FROM f) AS feature_rows,
+       (SELECT CAST(COALESCE(SUM(winner), 0) AS BIGINT) FROM f) AS winners,
+       (SELECT ROUND_EVEN({ratio_sql('SUM(winner)', 'COUNT(*)')}, 4) FROM f) AS win_rate,
+       (SELECT COUNT(*) FROM f WHERE qual_position = 99) AS qual_missing,
+       (SELECT COUNT(*) FROM f WHERE driver_nationality IS NULL) AS driver_nat_missing,
+       (SELECT COUNT(*) FROM f WHERE constructor_nationality IS NULL) AS constructor_nat_missing,
+       9 AS feature_columns"""

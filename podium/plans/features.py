@@ -79,7 +79,13 @@ def enriched_results(t: SourceTables) -> DataFrame:
 def entry_rows(t: SourceTables) -> DataFrame:
     """Feature rows before category coding, with both nationalities as text and
     ``has_qualifying`` (a real qualifying position exists, not the sentinel)."""
-    latest = latest_results(t.results).select(
+    return entry_rows_of(latest_results(t.results), t)
+
+
+def entry_rows_of(versions: DataFrame, t: SourceTables) -> DataFrame:
+    """``entry_rows`` for a given set of results versions (one per resultId), such as
+    one streamed batch reduced to its latest versions."""
+    latest = versions.select(
         "resultId", "raceId", "driverId", "constructorId", "grid", "positionOrder"
     )
     usable = latest.where((F.col("grid") > 0) & F.col("constructorId").isNotNull())
@@ -233,3 +239,12 @@ FROM ({LATEST_RESULTS_SQL}) l
 JOIN races r ON l.raceId = r.raceId
 JOIN drivers d ON l.driverId = d.driverId
 """
+
+FEATURE_VECTORS_SQL = f"""
+SELECT resultId,
+       [CAST(grid AS DOUBLE), CAST(qual_position AS DOUBLE), CAST(constructorId AS DOUBLE),
+        CAST(circuitId AS DOUBLE), CAST(year AS DOUBLE), CAST(round AS DOUBLE),
+        CAST(driver_age AS DOUBLE), CAST(driver_nat_code AS DOUBLE),
+        CAST(constructor_nat_code AS DOUBLE)] AS features,
+       winner
+FROM ({RACE_FEATURES_SQL})"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podium.functions.numeric import flag
 from podium.operators.evaluate import (
@@ -94,6 +95,24 @@ def approx_roc_curve(t: SourceTables, max_points: int = 1000) -> DataFrame:
     return roc_curve(rows, LABEL, SCORE, by=["run_id"], drop_intermediate=False, max_points=max_points)
 
 
+def approx_roc_auc(t: SourceTables, max_points: int = 1000) -> DataFrame:
+    """roc_auc of every run as the trapezoid area under its reduced curve.
+
+    The reduced curve keeps exact points at most ``1 / max_points`` of the rows apart,
+    so the area differs from the exact value by at most about half the largest false
+    positive step between kept points. ``rows`` is exact.
+    """
+    rows = distinct_predictions(t.race_predictions)
+    curve = roc_curve(rows, LABEL, SCORE, by=["run_id"], drop_intermediate=False, max_points=max_points)
+    along = Window.partitionBy("run_id").orderBy("point")
+    step = (F.col("fpr") - F.lag("fpr").over(along)) * (F.col("tpr") + F.lag("tpr").over(along)) / 2
+    area = curve.select("run_id", step.alias("_a")).groupBy("run_id").agg(
+        F.coalesce(F.sum("_a"), F.lit(0.0)).alias("roc_auc")
+    )
+    counts = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
+    return area.join(counts, "run_id", "inner").select("run_id", "rows", "roc_auc")
+
+
 def _with_race(t: SourceTables, column: str) -> DataFrame:
     rows = distinct_predictions(t.race_predictions)
     return rows.join(t.races.select("raceId", column), "raceId", "inner")
@@ -378,7 +397,10 @@ def clear_runs(store: TableStore, table: str, run_ids: DataFrame) -> None:
     overwrite); other runs' partitions are not touched. The run ids are collected
     because each one names a partition: one id per recorded run.
     """
-    columns = [c for c in store.schema(table).fieldNames() if c != "run_id"]
+    schema = store.schema(table)
+    kept = [f for f in schema.fields if f.name != "run_id"]
+    empty_view = f"_empty_{table}"
+    store.spark.createDataFrame([], T.StructType(kept)).createOrReplaceTempView(empty_view)
     listed = store.read(table).join(run_ids, "run_id", "left_semi").select("run_id").distinct()
     previous = store.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     store.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
@@ -387,7 +409,7 @@ def clear_runs(store: TableStore, table: str, run_ids: DataFrame) -> None:
             run_id = row[0].replace("'", "''")
             store.spark.sql(
                 f"INSERT OVERWRITE TABLE {store.qualified(table)} PARTITION (run_id = '{run_id}') "
-                f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {store.qualified(table)} WHERE FALSE"
+                f"SELECT * FROM {empty_view}"
             )
     finally:
         store.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
@@ -514,7 +536,11 @@ SELECT model_name, arg_max(run_id, (roc_auc IS NOT NULL, roc_auc, start_time, ru
 FROM c GROUP BY model_name"""
 RECORD_RUN_METRICS_SQL = f"""
 WITH m AS ({RUN_METRICS_SQL}),
-l AS (UNPIVOT INCLUDE NULLS m ON accuracy, precision, recall, f1, roc_auc INTO NAME name VALUE value)
+l AS (SELECT run_id, 'accuracy' AS name, accuracy AS value FROM m
+      UNION ALL SELECT run_id, 'precision', precision FROM m
+      UNION ALL SELECT run_id, 'recall', recall FROM m
+      UNION ALL SELECT run_id, 'f1', f1 FROM m
+      UNION ALL SELECT run_id, 'roc_auc', roc_auc FROM m)
 SELECT l.run_id, l.name, CAST(l.value AS DOUBLE) AS value, r.status AS run_status
 FROM l LEFT JOIN model_runs r ON l.run_id = r.run_id"""
 PUBLISH_RUN_PREDICTIONS_SQL = f"""
@@ -524,7 +550,7 @@ WHERE p.model_name IN ('LogisticRegression', 'RandomForest')"""
 VERIFY_PREDICTION_TABLES_SQL = """
 SELECT model_name, predicted_winner, COUNT(*) AS cnt,
        SUM(COUNT(*)) OVER (PARTITION BY model_name) AS row_count
-FROM race_predictions GROUP BY ALL"""
+FROM race_predictions GROUP BY model_name, predicted_winner"""
 RESUME_INTERRUPTED_RUNS_SQL = """
 WITH s AS (SELECT run_id, COUNT(*) AS n, MIN(model_name) AS m FROM race_predictions GROUP BY run_id)
 SELECT COALESCE(r.run_id, s.run_id) AS run_id, COALESCE(r.model_name, s.m) AS model_name,

@@ -62,10 +62,24 @@ FEATURE_COLUMNS = (
     "constructor_nat_code",
 )
 
+
+
+def column_names(ddl: str) -> tuple[str, ...]:
+    """Top-level column names of a DDL column list (commas inside ``<...>`` skipped)."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ")[0])
+            start = i + 1
+    return tuple(names)
+
+
 # Results columns in their source order; the upsert and stream jobs keep all of them.
-RESULTS_COLUMNS = tuple(
-    part.strip().split(" ")[0] for part in SOURCE_DDL["results"].split(",")
-)
+RESULTS_COLUMNS = column_names(SOURCE_DDL["results"])
 
 
 def struct_of(ddl: str) -> T.StructType:
