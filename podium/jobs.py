@@ -74,7 +74,7 @@ def driver_age_at_race(spark: SparkSession, source_dir: str) -> DataFrame:
     from podium.functions.dates import age_in_years, parse_iso_date
 
     t = _tables(spark, source_dir)
-    latest = features.latest_results(t.results).select("resultId", "raceId", "driverId")
+    latest = features.latest_results(t.results, ["raceId", "driverId"])
     joined = latest.join(t.races.select("raceId", "year"), "raceId", "inner").join(
         t.drivers.select("driverId", "dob"), "driverId", "inner"
     )

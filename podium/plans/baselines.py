@@ -136,7 +136,7 @@ def feature_table_profile(t: SourceTables, features: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("results_rows"),
         F.countDistinct("resultId").alias("distinct_results"),
     )
-    grid_ok = latest_results(results).agg(F.count_if(F.col("grid") > 0).alias("grid_ok"))
+    grid_ok = latest_results(results, ["grid"]).agg(F.count_if(F.col("grid") > 0).alias("grid_ok"))
     feats = features.agg(
         F.count(F.lit(1)).alias("feature_rows"),
         F.coalesce(F.sum("winner"), F.lit(0)).cast("long").alias("winners"),

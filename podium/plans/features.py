@@ -27,10 +27,15 @@ from podium.functions.numeric import flag
 from podium.operators.codes import apply_codes, fit_codes
 from podium.operators.dedup import latest_per_key
 from podium.operators.joins import broadcast_if_small, enrich
+from podium.session import shared_root
 from podium.sources.schemas import FEATURE_COLUMNS
 from podium.sources.tables import SourceTables
 
 NO_QUALIFYING = 99
+# The results columns the feature build reads.
+ENTRY_COLUMNS = ("resultId", "raceId", "driverId", "constructorId", "grid", "positionOrder")
+# Dictionaries up to this many values are broadcast to the coding joins.
+DICTIONARY_BROADCAST_ROWS = 1_000_000
 FEATURE_ROW_COLUMNS = (
     "resultId", "raceId", "driverId", "constructorId", "grid", "qual_position",
     "circuitId", "year", "round", "driver_age", "driver_nat_code",
@@ -38,8 +43,15 @@ FEATURE_ROW_COLUMNS = (
 )
 
 
-def latest_results(results: DataFrame) -> DataFrame:
-    """One row per resultId: its latest delivered version, all columns unchanged."""
+def latest_results(results: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per resultId: its latest delivered version, columns unchanged.
+
+    Pass ``columns`` to keep only those (plus resultId and loaded_at): the projection
+    happens before the aggregation, so the scan reads only them.
+    """
+    if columns is not None:
+        keep = ["resultId", *[c for c in columns if c not in ("resultId", "loaded_at")], "loaded_at"]
+        results = results.select(*keep)
     return latest_per_key(results, "resultId", "loaded_at")
 
 
@@ -64,9 +76,7 @@ def enriched_results(t: SourceTables) -> DataFrame:
 
     Every latest version is kept; attributes of a missing dimension row are NULL.
     """
-    latest = latest_results(t.results).select(
-        "resultId", "raceId", "driverId", "constructorId", "grid", "positionOrder"
-    )
+    latest = latest_results(t.results, list(ENTRY_COLUMNS)).select(*ENTRY_COLUMNS)
     out = enrich(latest, t.races, "raceId", ["year", "round", "circuitId"])
     out = enrich(out, t.drivers, "driverId", {"dob": "dob", "nationality": "driver_nationality"})
     out = enrich(
@@ -79,15 +89,13 @@ def enriched_results(t: SourceTables) -> DataFrame:
 def entry_rows(t: SourceTables) -> DataFrame:
     """Feature rows before category coding, with both nationalities as text and
     ``has_qualifying`` (a real qualifying position exists, not the sentinel)."""
-    return entry_rows_of(latest_results(t.results), t)
+    return entry_rows_of(latest_results(t.results, list(ENTRY_COLUMNS)), t)
 
 
 def entry_rows_of(versions: DataFrame, t: SourceTables) -> DataFrame:
     """``entry_rows`` for a given set of results versions (one per resultId), such as
     one streamed batch reduced to its latest versions."""
-    latest = versions.select(
-        "resultId", "raceId", "driverId", "constructorId", "grid", "positionOrder"
-    )
+    latest = versions.select(*ENTRY_COLUMNS)
     usable = latest.where((F.col("grid") > 0) & F.col("constructorId").isNotNull())
     out = enrich(usable, t.races, "raceId", ["year", "round", "circuitId"])
     out = enrich(out, t.drivers, "driverId", {"dob": "dob", "nationality": "driver_nationality"})
@@ -122,9 +130,15 @@ def nationality_dictionaries(rows: DataFrame) -> DataFrame:
 
 
 def encode_nationalities(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """Apply the dictionaries; NULL or unknown nationalities code as -1."""
+    """Apply the dictionaries; NULL or unknown nationalities code as -1.
+
+    A dictionary within ``DICTIONARY_BROADCAST_ROWS`` is broadcast, so the feature rows
+    are not shuffled by nationality (a few nationalities hold most rows); a larger one
+    is joined by the planner, with adaptive skew splitting.
+    """
     for kind in ("driver", "constructor"):
         table = dictionaries.where(F.col("kind") == kind).select("nationality", "code")
+        table = broadcast_if_small(table, DICTIONARY_BROADCAST_ROWS)
         rows = apply_codes(
             rows, table, f"{kind}_nationality", f"{kind}_nat_code", dictionary_value="nationality"
         )
@@ -137,12 +151,22 @@ def race_features(t: SourceTables, dictionaries: DataFrame | None = None) -> Dat
     Without ``dictionaries`` the codes are fitted on the kept rows; with saved
     dictionaries (deployment) they are only applied.
     """
-    rows = entry_rows(t)
+    rows = checkpointed(entry_rows(t))
     if dictionaries is None:
-        dictionaries = nationality_dictionaries(rows)
+        dictionaries = checkpointed(nationality_dictionaries(rows))
     return encode_nationalities(rows, dictionaries)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    Used where one result feeds several branches of a plan (the kept rows feed the
+    dictionary fit and the coding), which Spark would otherwise recompute per branch.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def feature_matrix(features: DataFrame) -> DataFrame:
     """``resultId``, the nine features as ``ARRAY<DOUBLE>`` in model order, ``winner``."""
     array = F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS])

@@ -195,7 +195,7 @@ def prediction_label_mismatch(t: SourceTables) -> DataFrame:
     """Per run: stored rows with no matching latest entry, and rows whose label disagrees."""
     rows = distinct_predictions(t.race_predictions)
     truth = (
-        latest_results(t.results)
+        latest_results(t.results, ["raceId", "driverId", "positionOrder"])
         .where(F.col("driverId").isNotNull())
         .groupBy("raceId", "driverId")
         .agg(F.max(flag(F.col("positionOrder") == 1)).alias("_truth"))

@@ -46,7 +46,7 @@ def _reference_check(latest: DataFrame, dim: DataFrame, key: str, name: str) ->
 
 def orphan_result_references(t: SourceTables) -> DataFrame:
     """Latest versions whose race, driver or constructor id is NULL or dangling."""
-    latest = latest_results(t.results).select("raceId", "driverId", "constructorId")
+    latest = latest_results(t.results, ["raceId", "driverId", "constructorId"])
     return (
         _reference_check(latest, t.races, "raceId", "race")
         .unionByName(_reference_check(latest, t.drivers, "driverId", "driver"))
@@ -87,7 +87,7 @@ def revised_results(t: SourceTables) -> DataFrame:
 
 def duplicate_race_driver_entries(t: SourceTables) -> DataFrame:
     """(raceId, driverId) pairs carried by two or more distinct results."""
-    latest = latest_results(t.results).where(F.col("driverId").isNotNull())
+    latest = latest_results(t.results, ["raceId", "driverId"]).where(F.col("driverId").isNotNull())
     out = latest.groupBy("raceId", "driverId").agg(
         F.countDistinct("resultId").alias("entries"),
         F.min("resultId").alias("first_result_id"),
