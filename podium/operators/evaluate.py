@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.numeric import flag, ratio, round_half_even
 from podium.operators.joins import join_null_safe
-from podium.operators.running import quantile_buckets, running_totals
+from podium.operators.running import running_totals, with_quantile_bucket
 from podium.session import shared_root
 
 METRIC_NAMES = ("accuracy", "precision", "recall", "f1", "roc_auc")
@@ -76,8 +76,7 @@ def score_counts(
 
 
 def _bucketed(counts: DataFrame) -> DataFrame:
-    counts = _checkpoint(counts)
-    return counts.withColumn(BUCKET, quantile_buckets(counts, SCORE, descending=True))
+    return with_quantile_bucket(_checkpoint(counts), SCORE, BUCKET, descending=True)
 
 
 def _cumulated(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ rows). The result equals the plain window's, but no task holds more than one buc
 
 Buckets come from three places:
 
-- ``quantile_buckets``: approximate quantiles of a numeric key, so each bucket holds
+- ``with_quantile_bucket``: approximate quantiles of a numeric key, so each bucket holds
   about the same number of rows whatever the groups are (scores, ROC curves);
 - a hash prefix, when the order is itself a hash (reproducible splits);
 - a text prefix, which keeps code-point order (category dictionaries).
@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,45 +28,58 @@ from podium.operators.joins import join_null_safe
 
 # Target rows per (group, bucket) window partition, and the most buckets used.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
+MAX_BUCKETS = 16_384
 
 
-def quantile_buckets(
+def quantile_splits(
     df: DataFrame,
     key: str,
-    descending: bool = True,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
-) -> Column:
-    """A bucket column for ``key`` from its approximate quantiles over ``df``.
-
-    Runs one aggregation (a row count and a quantile sketch, both combined map-side)
-    and returns a literal-based expression. With ``descending`` the highest keys get
-    bucket 0. Equal keys always share a bucket.
+) -> list[float]:
+    """Bucket boundaries for ``key``: approximate quantiles, one bucket per about
+    ``rows_per_bucket`` rows of ``df``.
+
+    A row count decides how many buckets are needed; only then does one aggregation
+    build a quantile sketch (combined map-side) for exactly those boundaries, which
+    come back to the driver (at most ``max_buckets - 1`` numbers). ``df`` should be
+    materialised, since it is read twice. Returns strictly increasing split points
+    from -inf to +inf.
     """
-    grid = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(key), grid, 10_000).alias("q"),
-    ).first()
-    rows = stats["n"] or 0
+    rows = df.count()
     wanted = min(max_buckets, max(1, math.ceil(rows / rows_per_bucket)))
-    if wanted <= 1 or not stats["q"]:
-        return F.lit(0)
-    quantiles = stats["q"]
-    picks = sorted(
-        {
-            quantiles[min(len(grid) - 1, max(0, round(j * MAX_BUCKETS / wanted) - 1))]
-            for j in range(1, wanted)
-        }
-    )
-    bounds = F.array(*[F.lit(float(b)) for b in picks])
-    if descending:
-        return F.size(F.filter(bounds, lambda b: b > F.col(key)))
-    return F.size(F.filter(bounds, lambda b: b < F.col(key)))
+    inner: list[float] = []
+    if wanted > 1:
+        fractions = [j / wanted for j in range(1, wanted)]
+        accuracy = max(10_000, 20 * wanted)
+        quantiles = df.agg(F.percentile_approx(F.col(key), fractions, accuracy)).first()[0] or []
+        inner = sorted({float(q) for q in quantiles if q is not None and math.isfinite(q)})
+    return [float("-inf"), *inner, float("inf")]
 
 
-def hex_prefix_bucket(hex_col: Column, digits: int = 3) -> Column:
+def with_quantile_bucket(
+    df: DataFrame,
+    key: str,
+    out: str,
+    descending: bool = True,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_buckets: int = MAX_BUCKETS,
+) -> DataFrame:
+    """Add ``out``, a bucket index monotone in ``key`` (bucket 0 holds the highest keys
+    when ``descending``). Equal keys always share a bucket; the lookup is a binary
+    search over the boundaries (MLlib ``Bucketizer``), so many buckets stay cheap."""
+    splits = quantile_splits(df, key, rows_per_bucket, max_buckets)
+    if len(splits) <= 2:
+        return df.withColumn(out, F.lit(0))
+    last = len(splits) - 2
+    bucketed = Bucketizer(
+        splits=splits, inputCol=key, outputCol=f"{out}_asc", handleInvalid="keep"
+    ).transform(df)
+    index = F.col(f"{out}_asc").cast("int")
+    return bucketed.withColumn(out, (F.lit(last) - index) if descending else index).drop(f"{out}_asc")
+
+
+def hex_prefix_bucket(hex_col: Column, digits: int = 5) -> Column:
     """Bucket from the leading hex digits of a hash string (16**digits buckets)."""
     return F.conv(F.substring(hex_col, 1, digits), 16, 10).cast("int")
 

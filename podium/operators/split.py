@@ -7,8 +7,8 @@ the order of ``md5("<seed>:<key>")``, then key. Membership therefore depends onl
 the seed and the row key, never on partitioning, row order or reruns.
 
 Ranking a class is a running count over the hash order; since the hash is uniform, its
-leading hex digits make 4,096 equal buckets per class, so the count never needs a
-window that holds a whole class. Quotas come from a per-class table of at most one row
+five leading hex digits make about a million equal buckets per class, so the count
+never needs a window that holds a whole class. Quotas come from a per-class table of at most one row
 per class, computed inside the same plan.
 """
 

@@ -89,13 +89,10 @@ def _brute_roc(pairs):
 
 @pytest.mark.parametrize("rows_per_bucket", [1_000_000, 7])
 def test_grouped_metrics_match_brute_force(spark, monkeypatch, rows_per_bucket):
-    monkeypatch.setattr(running, "ROWS_PER_BUCKET", rows_per_bucket)
-    monkeypatch.setattr(
-        evaluate, "quantile_buckets",
-        lambda df, key, descending=True: running.quantile_buckets(
-            df, key, descending, rows_per_bucket=rows_per_bucket
-        ),
-    )
+    def bucketed(df, key, out, descending=True):
+        return running.with_quantile_bucket(df, key, out, descending, rows_per_bucket=rows_per_bucket)
+
+    monkeypatch.setattr(evaluate, "with_quantile_bucket", bucketed)
     rnd = random.Random(7)
     rows, groups = [], []
     for g in ("a", "b", None):
