@@ -225,6 +225,11 @@ def approx_roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     return predictions.approx_roc_auc(_tables(spark, source_dir))
 
 
+def calibration_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reliability table of every run's stored probabilities."""
+    return predictions.calibration_by_run(_tables(spark, source_dir))
+
+
 def metrics_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
     return predictions.metrics_by_season(_tables(spark, source_dir))
 

@@ -79,6 +79,18 @@ def _bucketed(counts: DataFrame) -> DataFrame:
     return with_quantile_bucket(_checkpoint(counts), SCORE, BUCKET, descending=True)
 
 
+def bucketed_score_counts(
+    df: DataFrame,
+    label: str | Column,
+    prediction: str | Column,
+    score: str | Column,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The materialised, bucketed per-score table that ``binary_metrics`` and
+    ``roc_curve`` start from; pass it as ``counts`` to both to compute it once."""
+    return _bucketed(score_counts(df, label, score, by, prediction))
+
+
 def _cumulated(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return running_totals(
         counts, by, [F.col(SCORE).desc()], BUCKET, sums=["pos", "neg"], ordinal="_i"
@@ -103,11 +115,13 @@ def binary_metrics(
     prediction: str | Column,
     score: str | Column,
     by: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per group: rows, positives, tp, fp, fn, tn, accuracy, precision, recall, f1,
     roc_auc. Unrounded; see the module notes for definitions."""
     by = list(by)
-    counts = _bucketed(score_counts(df, label, score, by, prediction))
+    if counts is None:
+        counts = bucketed_score_counts(df, label, prediction, score, by)
     summed = _cumulated(counts, by).groupBy(*by).agg(
         *[F.sum(c).alias(c) for c in ("pos", "neg", "tp", "fp", "fn", "tn")],
         _auc_twice_numerator().alias("_auc2"),
@@ -167,6 +181,7 @@ def roc_curve(
     by: Sequence[str] = (),
     drop_intermediate: bool = True,
     max_points: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """ROC points per group: ``*by, point, threshold, fpr, tpr``.
 
@@ -179,7 +194,8 @@ def roc_curve(
     exact. Groups lacking a class are omitted.
     """
     by = list(by)
-    counts = _bucketed(score_counts(df, label, score, by))
+    if counts is None:
+        counts = _bucketed(score_counts(df, label, score, by))
     totals = (
         counts.groupBy(*by)
         .agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))

@@ -113,6 +113,30 @@ def approx_roc_auc(t: SourceTables, max_points: int = 1000) -> DataFrame:
     return area.join(counts, "run_id", "inner").select("run_id", "rows", "roc_auc")
 
 
+def calibration_by_run(t: SourceTables, bins: int = 10) -> DataFrame:
+    """Reliability table per run: stored probabilities in ``bins`` equal-width bins,
+    with rows, the mean predicted probability and the observed win rate of each bin.
+
+    A well-calibrated model has mean_predicted close to observed_rate in every bin;
+    class-weighted training shifts probabilities upward, which this makes visible.
+    Identical rows count once.
+    """
+    rows = distinct_predictions(t.race_predictions)
+    index = F.least(F.floor(F.col(SCORE) * bins), F.lit(bins - 1)).cast("int")
+    binned = rows.withColumn("bin", index)
+    out = binned.groupBy("run_id", "bin").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(SCORE).alias("mean_predicted"),
+        F.avg(flag(F.col(LABEL) == 1)).alias("observed_rate"),
+    )
+    return out.select(
+        "run_id", "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("lower"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+        "rows", "mean_predicted", "observed_rate",
+    )
+
+
 def _with_race(t: SourceTables, column: str) -> DataFrame:
     rows = distinct_predictions(t.race_predictions)
     return rows.join(t.races.select("raceId", column), "raceId", "inner")
@@ -557,3 +581,10 @@ SELECT COALESCE(r.run_id, s.run_id) AS run_id, COALESCE(r.model_name, s.m) AS mo
        r.status, r.start_time, CAST(COALESCE(s.n, 0) AS BIGINT) AS stored_rows
 FROM model_runs r FULL JOIN s ON r.run_id = s.run_id
 WHERE r.status IS NULL OR r.status <> 'FINISHED'"""
+CALIBRATION_BY_RUN_SQL = """
+SELECT run_id, bin, bin / 10.0 AS lower, (bin + 1) / 10.0 AS upper, COUNT(*) AS rows,
+       AVG(predicted_proba) AS mean_predicted,
+       AVG(CASE WHEN actual_winner = 1 THEN 1 ELSE 0 END) AS observed_rate
+FROM (SELECT *, CAST(LEAST(FLOOR(predicted_proba * 10), 9) AS INTEGER) AS bin
+      FROM (SELECT DISTINCT * FROM race_predictions))
+GROUP BY run_id, bin"""
