@@ -215,13 +215,15 @@ JOIN races r ON d.raceId = r.raceId
 WHERE date_diff('microsecond', CAST(r.date AS TIMESTAMP), d.loaded_at) > 7 * 86400000000"""
 
 REVISED_RESULTS_SQL = """
-SELECT resultId, COUNT(DISTINCT loaded_at) AS versions,
-       MIN(loaded_at) AS first_loaded_at, MAX(loaded_at) AS last_loaded_at,
-       arg_min(points, loaded_at) AS points_first, arg_max(points, loaded_at) AS points_last,
-       arg_min(grid, loaded_at) AS grid_first, arg_max(grid, loaded_at) AS grid_last,
-       arg_min(positionText, loaded_at) AS position_text_first,
-       arg_max(positionText, loaded_at) AS position_text_last
-FROM results GROUP BY resultId HAVING COUNT(DISTINCT loaded_at) >= 2"""
+WITH v AS (SELECT DISTINCT resultId, loaded_at, points, grid, positionText FROM results),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY resultId ORDER BY loaded_at) AS up,
+             ROW_NUMBER() OVER (PARTITION BY resultId ORDER BY loaded_at DESC) AS down,
+             COUNT(*) OVER (PARTITION BY resultId) AS versions FROM v)
+SELECT f.resultId, f.versions, f.loaded_at AS first_loaded_at, l.loaded_at AS last_loaded_at,
+       f.points AS points_first, l.points AS points_last, f.grid AS grid_first, l.grid AS grid_last,
+       f.positionText AS position_text_first, l.positionText AS position_text_last
+FROM r f JOIN r l ON f.resultId = l.resultId AND f.up = 1 AND l.down = 1
+WHERE f.versions >= 2"""
 
 DUPLICATE_RACE_DRIVER_ENTRIES_SQL = f"""
 SELECT raceId, driverId, COUNT(DISTINCT resultId) AS entries,
