@@ -163,38 +163,47 @@ def class_balanced_weights(spark: SparkSession, source_dir: str) -> DataFrame:
 # Data quality -------------------------------------------------------------------------
 
 def duplicate_result_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries that arrived more than once, identical in every column."""
     return quality.duplicate_result_rows(_tables(spark, source_dir))
 
 
 def orphan_result_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest versions whose race, driver or constructor reference is NULL or dangling."""
     return quality.orphan_result_references(_tables(spark, source_dir))
 
 
 def late_result_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries that landed more than a week after their race day."""
     return quality.late_result_rows(_tables(spark, source_dir))
 
 
 def revised_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entries delivered in several versions, with the first and last values."""
     return quality.revised_results(_tables(spark, source_dir))
 
 
 def duplicate_race_driver_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Race and driver pairs carried by more than one result."""
     return quality.duplicate_race_driver_entries(_tables(spark, source_dir))
 
 
 def unparseable_birth_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drivers whose birth date does not parse, with the entries affected."""
     return quality.unparseable_birth_dates(_tables(spark, source_dir))
 
 
 def qualifying_multi_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Race and driver pairs with several qualifying records, best and worst."""
     return quality.qualifying_multi_entries(_tables(spark, source_dir))
 
 
 def nationality_text_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nationality spellings differing only by case, spaces or Unicode form."""
     return quality.nationality_text_variants(_tables(spark, source_dir))
 
 
 def quarantine_invalid_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Route latest versions to clean or quarantine tables; return the quarantine."""
     store, _ = workspace(spark, "quarantine")
     return quality.quarantine_invalid_results(_tables(spark, source_dir), store)
 
@@ -202,26 +211,32 @@ def quarantine_invalid_results(spark: SparkSession, source_dir: str) -> DataFram
 # Stored predictions and runs ------------------------------------------------------------
 
 def run_binary_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy, precision, recall, f1 and exact ROC AUC of every stored run."""
     return predictions.run_binary_metrics(_tables(spark, source_dir))
 
 
 def run_confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All four confusion cells of every stored run."""
     return predictions.run_confusion_matrix(_tables(spark, source_dir))
 
 
 def run_roc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC curve of every stored run, collinear points dropped."""
     return predictions.run_roc_curve(_tables(spark, source_dir))
 
 
 def run_roc_points_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full ROC curve of every stored run, one point per distinct score."""
     return predictions.run_roc_points_all(_tables(spark, source_dir))
 
 
 def approx_roc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC curve of every run reduced to at most 1,001 exact points."""
     return predictions.approx_roc_curve(_tables(spark, source_dir))
 
 
 def approx_roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC AUC of every run from its reduced curve, within a bounded error."""
     return predictions.approx_roc_auc(_tables(spark, source_dir))
 
 
@@ -231,67 +246,83 @@ def calibration_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metrics_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every run's stored predictions evaluated per race season."""
     return predictions.metrics_by_season(_tables(spark, source_dir))
 
 
 def roc_auc_by_constructor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact ROC AUC per run and constructor."""
     return predictions.roc_auc_by_constructor(_tables(spark, source_dir))
 
 
 def roc_auc_by_circuit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact ROC AUC per run and circuit."""
     return predictions.roc_auc_by_circuit(_tables(spark, source_dir))
 
 
 def predicted_winners_per_race(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted and actual winners per run and race."""
     return predictions.predicted_winners_per_race(_tables(spark, source_dir))
 
 
 def race_top_pick_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each run's top-probability entry wins its race."""
     return predictions.race_top_pick_accuracy(_tables(spark, source_dir))
 
 
 def duplicate_prediction_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs whose prediction rows were appended more than once."""
     return predictions.duplicate_prediction_rows(_tables(spark, source_dir))
 
 
 def runs_without_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recorded runs that stored no prediction rows."""
     return predictions.runs_without_predictions(_tables(spark, source_dir))
 
 
 def prediction_label_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored labels checked against the latest results, per run."""
     return predictions.prediction_label_mismatch(_tables(spark, source_dir))
 
 
 def prediction_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored predicted_winner counts per run."""
     return predictions.prediction_distribution(_tables(spark, source_dir))
 
 
 def preview_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five stored rows of each model in a fixed order."""
     return predictions.preview_predictions(_tables(spark, source_dir))
 
 
 def experiment_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs per experiment, model and status, with stored rows."""
     return predictions.experiment_run_summary(_tables(spark, source_dir))
 
 
 def run_params_flat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each run's logged hyperparameters, one row per parameter."""
     return predictions.run_params_flat(_tables(spark, source_dir))
 
 
 def compare_latest_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metric-by-metric comparison of the latest finished runs of both models."""
     return predictions.compare_latest_runs(_tables(spark, source_dir))
 
 
 def best_run_per_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The finished run with the highest ROC AUC per model."""
     return predictions.best_run_per_model(_tables(spark, source_dir))
 
 
 def record_run_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the long-form run-metrics table and read it back."""
     store, _ = workspace(spark, "run-metrics")
     return predictions.record_run_metrics(_tables(spark, source_dir), store)
 
 
 def publish_run_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy each model's latest finished run into its prediction table."""
     store, _ = workspace(spark, "publish")
     return predictions.publish_run_predictions(_tables(spark, source_dir), store)
 
@@ -322,11 +353,13 @@ def resume_interrupted_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 # Training, deployment and scoring -----------------------------------------------------------
 
 def train_logistic_regression_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit, score and record a class-weighted logistic regression run."""
     store, models = workspace(spark, "train-lr")
     return runs.train_logistic_regression_run(_tables(spark, source_dir), store, models)
 
 
 def train_random_forest_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit, score and record a class-weighted 300-tree random forest run."""
     store, models = workspace(spark, "train-rf")
     return runs.train_random_forest_run(_tables(spark, source_dir), store, models)
 
@@ -338,6 +371,7 @@ def winner_model_deployment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def logistic_regression_full_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refit the logistic regression on all feature rows; its coefficients."""
     _, models = workspace(spark, "full-fit")
     return runs.logistic_regression_full_fit(_tables(spark, source_dir), models)
 
@@ -352,16 +386,19 @@ def score_with_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def embeddings_label_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The recorded classifier run on the embeddings table."""
     store, models = workspace(spark, "embeddings")
     return embeddings.embeddings_label_classifier(spark, source_dir, store, models)
 
 
 def ingest_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed copies of the seven sources with their shapes."""
     store, _ = workspace(spark, "ingest")
     return ingest.ingest_source_tables(_tables(spark, source_dir), store)
 
 
 def latest_results_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the results feed into a table of latest versions keyed by resultId."""
     store, _ = workspace(spark, "upsert")
     return ingest.latest_results_upsert(_tables(spark, source_dir), store)
 
@@ -375,23 +412,27 @@ def _feed(source_dir: str, name: str) -> str:
 
 
 def stream_latest_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming upsert of each entry's latest version."""
     store, _ = workspace(spark, "stream-latest")
     return feeds.stream_latest_results(spark, _feed(source_dir, "results"), store)
 
 
 def stream_quarantine_invalid_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming clean/quarantine routing of latest versions."""
     store, _ = workspace(spark, "stream-quarantine")
     t = _tables(spark, source_dir)
     return feeds.stream_quarantine_results(spark, _feed(source_dir, "results"), t, store)
 
 
 def stream_win_rate_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming entries, wins and win rate per season."""
     store, _ = workspace(spark, "stream-seasons")
     t = _tables(spark, source_dir)
     return feeds.stream_win_rate_by_season(spark, _feed(source_dir, "results"), t, store)
 
 
 def stream_prediction_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming counts of stored prediction rows per model and class."""
     store, _ = workspace(spark, "stream-counts")
     return feeds.stream_prediction_counts(spark, _feed(source_dir, "race_predictions"), store)
 
