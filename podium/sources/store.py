@@ -113,10 +113,18 @@ class TableStore:
 
     # Keyed tables -----------------------------------------------------------------
 
-    def create_keyed(self, name: str, schema: T.StructType | str) -> None:
-        """Create an empty keyed table: ``schema`` plus a hash-bucket partition column."""
+    def create_keyed(
+        self, name: str, schema: T.StructType | str, partition_column: str | None = None
+    ) -> None:
+        """Create an empty keyed table partitioned by a hash bucket of the key, or by
+        ``partition_column`` (a column of ``schema`` that never changes for a key)."""
         if isinstance(schema, str):
             schema = T.StructType.fromDDL(schema)
+        if partition_column:
+            fields = [f for f in schema.fields if f.name != partition_column]
+            fields += [f for f in schema.fields if f.name == partition_column]
+            self.create_or_replace(name, T.StructType(fields), partition_by=(partition_column,))
+            return
         bucketed = T.StructType(list(schema.fields) + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
         self.create_or_replace(name, bucketed, partition_by=(BUCKET_COLUMN,))
 
@@ -130,19 +138,22 @@ class TableStore:
         key: str,
         version: Sequence[str],
         buckets: int,
+        partition_column: str | None = None,
     ) -> None:
         """Merge ``batch`` into a keyed table, keeping per key the highest ``version``.
 
-        Only the buckets that the batch's keys hash to are read and rewritten. The
-        batch is first reduced per key, so a key repeated many times in one batch is
-        combined map-side before any shuffle.
+        Only the partitions the batch's keys fall in are read and rewritten: hash
+        buckets of the key, or the values of ``partition_column`` for a table created
+        with one. The batch is first reduced per key, so a key repeated many times in
+        one batch is combined map-side before any shuffle.
         """
+        part = partition_column or BUCKET_COLUMN
         columns = [f.name for f in self.schema(name).fields if f.name != BUCKET_COLUMN]
         incoming = latest_per_key(batch.select(*columns), key, version)
-        incoming = incoming.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-        touched = incoming.select(BUCKET_COLUMN).distinct()
-        current = self.read(name).join(touched, BUCKET_COLUMN, "left_semi")
-        merged = latest_per_key(
-            current.unionByName(incoming), [key, BUCKET_COLUMN], version
-        )
+        if partition_column is None:
+            incoming = incoming.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
+        touched = incoming.select(part).distinct()
+        table = self.read(name)
+        current = table.join(touched, table[part].eqNullSafe(touched[part]), "left_semi")
+        merged = latest_per_key(current.unionByName(incoming), [key, part], version)
         self.replace_partitions(name, merged)

@@ -10,8 +10,8 @@ progress, gives the same tables as an uninterrupted run.
 - ``stream_quarantine_results``: the verdict on every entry's latest version, published
   as a clean view and a quarantine view of one keyed table, so an entry can never be
   in both;
-- ``stream_win_rate_by_season``: latest versions plus a per-season table, recomputed
-  for the seasons a batch touches;
+- ``stream_win_rate_by_season``: latest versions partitioned by season plus a
+  per-season table; a batch rewrites and re-aggregates only the seasons it touches;
 - ``stream_score_results``: scores from a saved model, replaced when a newer version
   lands (a version that no longer yields a feature row removes the score);
 - ``stream_prediction_counts``: running counts of appended prediction rows.
@@ -125,9 +125,9 @@ def stream_win_rate_by_season(
 ) -> DataFrame:
     """Entries, wins and win rate per season, corrected as revised versions arrive."""
     n = _buckets(spark, buckets)
-    slim = "resultId BIGINT, raceId BIGINT, positionOrder INT, loaded_at TIMESTAMP_NTZ"
+    slim = "resultId BIGINT, raceId BIGINT, positionOrder INT, loaded_at TIMESTAMP_NTZ, year INT"
     if not store.exists("season_latest"):
-        store.create_keyed("season_latest", slim)
+        store.create_keyed("season_latest", slim, partition_column="year")
     if not store.exists("season_win_rates"):
         store.create_or_replace(
             "season_win_rates", "entries BIGINT, wins BIGINT, win_rate DOUBLE, year INT",
@@ -136,11 +136,13 @@ def stream_win_rate_by_season(
     years = t.races.select("raceId", "year")
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select("resultId", "raceId", "positionOrder", "loaded_at")
-        store.upsert("season_latest", rows, RESULTS_KEY, RESULTS_VERSION, n)
-        touched = rows.select("raceId").distinct().join(years, "raceId").select("year").distinct()
-        latest = store.read_keyed("season_latest").join(years, "raceId", "inner")
-        seasons = latest.join(touched, "year", "left_semi").groupBy("year").agg(
+        rows = batch.select("resultId", "raceId", "positionOrder", "loaded_at").join(
+            years, "raceId", "left"
+        )
+        store.upsert("season_latest", rows, RESULTS_KEY, RESULTS_VERSION, n, partition_column="year")
+        touched = rows.where(F.col("year").isNotNull()).select("year").distinct()
+        latest = store.read("season_latest").join(touched, "year", "left_semi")
+        seasons = latest.groupBy("year").agg(
             F.countDistinct("resultId").alias("entries"),
             F.count_if(F.col("positionOrder") == 1).alias("wins"),
         )

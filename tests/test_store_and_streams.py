@@ -97,3 +97,25 @@ def test_streamed_quarantine_matches_batch(spark, scratch, data_dir):
     clean = {r.resultId for r in store.read("clean_results").collect()}
     assert clean.isdisjoint({r.resultId for r in out.collect()})
     assert clean == {r.resultId for r in features.race_features(t).collect()}
+
+
+def test_streamed_season_rates_match_batch(spark, scratch, data_dir):
+    results, paths = _split_feed(spark, data_dir, f"{scratch}/parts")
+    t = SourceTables(spark, os.path.join(data_dir, "sf0.001"))
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    store = TableStore(spark, f"{scratch}/store", database="stream_test_seasons")
+    for i, path in enumerate(paths):
+        for name in os.listdir(path):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(path, name), os.path.join(feed, f"batch-{i}-{name}"))
+        out = feeds.stream_win_rate_by_season(spark, feed, t, store, files_per_batch=1, buckets=4)
+    latest = features.latest_results(results, ["raceId", "positionOrder"]).join(
+        t.races.select("raceId", "year"), "raceId"
+    )
+    expected = latest.groupBy("year").agg(
+        F.countDistinct("resultId").alias("entries"),
+        F.count_if(F.col("positionOrder") == 1).alias("wins"),
+    )
+    got = {(r.year, r.entries, r.wins) for r in out.collect()}
+    assert got == {(r.year, r.entries, r.wins) for r in expected.collect()}
