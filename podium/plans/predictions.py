@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from podium.functions.numeric import flag
+from podium.functions.numeric import flag, round_half_even
 from podium.operators.evaluate import (
     METRIC_NAMES,
     binary_metrics,
@@ -119,15 +119,21 @@ def calibration_by_run(t: SourceTables, bins: int = 10) -> DataFrame:
 
     A well-calibrated model has mean_predicted close to observed_rate in every bin;
     class-weighted training shifts probabilities upward, which this makes visible.
-    Identical rows count once.
+    Identical rows count once. Probabilities are summed as exact decimals, so the means
+    do not depend on row order or partitioning; both rates are rounded half to even to
+    six places.
     """
     rows = distinct_predictions(t.race_predictions)
     index = F.least(F.floor(F.col(SCORE) * bins), F.lit(bins - 1)).cast("int")
     binned = rows.withColumn("bin", index)
     out = binned.groupBy("run_id", "bin").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg(SCORE).alias("mean_predicted"),
-        F.avg(flag(F.col(LABEL) == 1)).alias("observed_rate"),
+        F.sum(F.col(SCORE).cast("decimal(38,18)")).alias("_sum"),
+        F.count_if(F.col(LABEL) == 1).alias("_wins"),
+    ).select(
+        "run_id", "bin", "rows",
+        round_half_even(F.col("_sum").cast("double") / F.col("rows").cast("double"), 6).alias("mean_predicted"),
+        round_half_even(F.col("_wins").cast("double") / F.col("rows").cast("double"), 6).alias("observed_rate"),
     )
     return out.select(
         "run_id", "bin",
@@ -583,8 +589,10 @@ FROM model_runs r FULL JOIN s ON r.run_id = s.run_id
 WHERE r.status IS NULL OR r.status <> 'FINISHED'"""
 CALIBRATION_BY_RUN_SQL = """
 SELECT run_id, bin, bin / 10.0 AS lower, (bin + 1) / 10.0 AS upper, COUNT(*) AS rows,
-       AVG(predicted_proba) AS mean_predicted,
-       AVG(CASE WHEN actual_winner = 1 THEN 1 ELSE 0 END) AS observed_rate
+       ROUND_EVEN(CAST(SUM(CAST(predicted_proba AS DECIMAL(38, 18))) AS DOUBLE)
+                  / CAST(COUNT(*) AS DOUBLE), 6) AS mean_predicted,
+       ROUND_EVEN(CAST(COUNT(*) FILTER (WHERE actual_winner = 1) AS DOUBLE)
+                  / CAST(COUNT(*) AS DOUBLE), 6) AS observed_rate
 FROM (SELECT *, CAST(LEAST(FLOOR(predicted_proba * 10), 9) AS INTEGER) AS bin
       FROM (SELECT DISTINCT * FROM race_predictions))
 GROUP BY run_id, bin"""
