@@ -29,19 +29,13 @@ from pyspark.sql import functions as F
 from podium.functions.numeric import flag, ratio, round_half_even
 from podium.operators.joins import join_null_safe
 from podium.operators.running import running_totals, with_quantile_bucket
-from podium.session import shared_root
+from podium.session import checkpointed
 
 METRIC_NAMES = ("accuracy", "precision", "recall", "f1", "roc_auc")
 SCORE = "_score"
 BUCKET = "_bucket"
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _as_label(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return flag(col == 1)
@@ -76,7 +70,7 @@ def score_counts(
 
 
 def _bucketed(counts: DataFrame) -> DataFrame:
-    return with_quantile_bucket(_checkpoint(counts), SCORE, BUCKET, descending=True)
+    return with_quantile_bucket(checkpointed(counts), SCORE, BUCKET, descending=True)
 
 
 def bucketed_score_counts(

@@ -19,7 +19,7 @@ from podium.functions.numeric import flag
 from podium.operators.models import fit_logistic, score
 from podium.operators.split import balanced_weights, stratified_split, with_weights
 from podium.plans.runs import LOGISTIC_PARAMS, RunLog
-from podium.session import shared_root
+from podium.session import checkpointed
 from podium.sources.store import TableStore
 from podium.sources.tables import read_declared
 
@@ -48,22 +48,20 @@ def embeddings_label_classifier(
     positive_label: int = 0, test_fraction: float = 0.25, seed: int = 42,
 ) -> DataFrame:
     """Split, fit, score and record a logistic-regression run on the embeddings table."""
-    shared_root(spark)
     embeddings = read_declared(
         spark, f"{source_dir.rstrip('/')}/embeddings.parquet", EMBEDDINGS_DDL, "embeddings"
     )
     rows = usable_vectors(embeddings, positive_label)
-    split = stratified_split(rows, "actual", "vec_id", test_fraction, seed).checkpoint(eager=True)
+    split = checkpointed(stratified_split(rows, "actual", "vec_id", test_fraction, seed))
     weights = balanced_weights(split, "actual")
     train = with_weights(split.where(F.col("split") == "train"), weights, "actual", "weight")
     test = split.where(F.col("split") == "test")
     run_id = uuid.uuid4().hex
     started = datetime.now(timezone.utc).replace(tzinfo=None)
     model = fit_logistic(train, ["vector"], "actual", "weight", C=1.0, max_iter=1000)
-    scored = (
+    scored = checkpointed(
         score(model, test, proba="predicted_proba", predicted="predicted")
         .select("vec_id", "actual", "predicted_proba", "predicted", F.lit(run_id).alias("run_id"))
-        .checkpoint(eager=True)
     )
     RunLog(store, model_root, experiment="embedding_label_classifier").record(
         run_id, "embeddings_logistic_regression", "LogisticRegression", model,

@@ -27,7 +27,7 @@ from podium.functions.numeric import flag
 from podium.operators.codes import apply_codes, fit_codes
 from podium.operators.dedup import latest_per_key
 from podium.operators.joins import broadcast_if_small, enrich
-from podium.session import shared_root
+from podium.session import checkpointed
 from podium.sources.schemas import FEATURE_COLUMNS
 from podium.sources.tables import SourceTables
 
@@ -157,16 +157,6 @@ def race_features(t: SourceTables, dictionaries: DataFrame | None = None) -> Dat
     return encode_nationalities(rows, dictionaries)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
-
-    Used where one result feeds several branches of a plan (the kept rows feed the
-    dictionary fit and the coding), which Spark would otherwise recompute per branch.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def feature_matrix(features: DataFrame) -> DataFrame:
     """``resultId``, the nine features as ``ARRAY<DOUBLE>`` in model order, ``winner``."""
     array = F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS])

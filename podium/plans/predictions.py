@@ -26,6 +26,7 @@ from podium.operators.evaluate import (
 from podium.operators.joins import join_null_safe
 from podium.plans.features import LATEST_RESULTS_SQL, latest_results
 from podium.plans.metric_sql import binary_metrics_sql, roc_points_sql
+from podium.session import checkpointed
 from podium.sources.schemas import PREDICTION_DDL
 from podium.sources.store import TableStore
 from podium.sources.tables import SourceTables
@@ -408,7 +409,7 @@ def resume_interrupted_runs(t: SourceTables, store: TableStore | None = None) ->
         F.coalesce(F.col("stored_rows"), F.lit(0)).cast("long").alias("stored_rows"),
     )
     if store is not None:
-        listed = listed.checkpoint(eager=True)
+        listed = checkpointed(listed)
         clear_runs(store, "race_predictions", listed.select("run_id"))
         requests = listed.select("run_id", "model_name", F.current_timestamp().alias("requested_at"))
         if not store.exists("rerun_requests"):

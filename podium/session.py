@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are written for: adaptive execution (runtime broadcast
 # conversion, partition coalescing and skew-join splitting), UTC session time and
@@ -69,6 +69,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one result feeds several branches or jobs (kept feature rows feed the
+    dictionary fit and the coding; a per-score table feeds its quantiles and the running
+    totals): the result is computed once, and a lost executor is recovered from the
+    written files instead of by recomputing the whole lineage.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
