@@ -52,9 +52,12 @@ def feature_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def nationality_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The two nationality dictionaries fitted on the kept feature rows."""
+    """Fit the two nationality dictionaries on the kept feature rows, store them as the
+    ``nationality_codes`` table and read them back."""
+    store, _ = workspace(spark, "codes")
     t = _tables(spark, source_dir)
-    return features.nationality_dictionaries(features.entry_rows(t))
+    store.replace("nationality_codes", features.nationality_dictionaries(features.entry_rows(t)))
+    return store.read("nationality_codes")
 
 
 def best_qualifying_position(spark: SparkSession, source_dir: str) -> DataFrame:
