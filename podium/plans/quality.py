@@ -144,7 +144,7 @@ def nationality_text_variants(t: SourceTables) -> DataFrame:
     )
 
 
-def judge_versions(versions: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+def assess_versions(versions: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
     """Add ``reason``: the first quarantine rule each results version breaks, or NULL.
 
     Works on any set of versions (a whole table or one streamed batch); the rules only
@@ -166,16 +166,16 @@ def judge_versions(versions: DataFrame, races: DataFrame, drivers: DataFrame) ->
 
 def validate_results(t: SourceTables) -> DataFrame:
     """Every latest results version with its quarantine ``reason`` (NULL when clean)."""
-    return judge_versions(latest_results(t.results), t.races, t.drivers)
+    return assess_versions(latest_results(t.results), t.races, t.drivers)
 
 
 def quarantine_invalid_results(t: SourceTables, store: TableStore) -> DataFrame:
     """Write ``clean_results`` and ``quarantined_results``; return the quarantine rows."""
-    judged = validate_results(t)
-    store.replace("clean_results", judged.where(F.col("reason").isNull()).drop("reason"))
+    assessed = validate_results(t)
+    store.replace("clean_results", assessed.where(F.col("reason").isNull()).drop("reason"))
     store.replace(
         "quarantined_results",
-        judged.where(F.col("reason").isNotNull()).select(
+        assessed.where(F.col("reason").isNotNull()).select(
             "resultId", "raceId", "driverId", "loaded_at", "reason"
         ),
     )

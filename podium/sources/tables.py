@@ -48,7 +48,7 @@ def read_csv(
 
     Pass ``schema`` to skip the inference pass and fix the types; pass ``null_value``
     (for example ``\\N``) so that the missing-value marker does not turn numeric
-    columns into text. Without a schema the types are inferred, as a notebook would.
+    columns into text. Without a schema the types are inferred in an extra pass.
     """
     reader = spark.read.option("header", header).option("mode", "FAILFAST")
     if null_value is not None:

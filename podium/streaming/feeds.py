@@ -26,7 +26,7 @@ from podium.functions.numeric import ratio, round_half_even
 from podium.operators.dedup import latest_per_key
 from podium.operators.models import score
 from podium.plans.features import encode_nationalities, entry_rows_of
-from podium.plans.quality import judge_versions
+from podium.plans.quality import assess_versions
 from podium.sources.schemas import SOURCE_DDL, source_schema
 from podium.sources.store import TableStore
 from podium.sources.tables import SourceTables
@@ -89,7 +89,7 @@ def stream_quarantine_results(
     spark: SparkSession, feed_path: str, t: SourceTables, store: TableStore,
     files_per_batch: int | None = None, buckets: int | None = None,
 ) -> DataFrame:
-    """Judge each entry's latest version as deliveries arrive; returns the quarantine.
+    """Assess each entry's latest version as deliveries arrive; returns the quarantine.
 
     One keyed table holds every entry's latest version and its verdict; the views
     ``clean_results`` and ``quarantined_results`` split it by verdict.
@@ -109,12 +109,12 @@ def stream_quarantine_results(
             f"WHERE reason IS NOT NULL"
         )
 
-    def judge(batch: DataFrame, _batch_id: int) -> None:
+    def assess(batch: DataFrame, _batch_id: int) -> None:
         latest = latest_per_key(batch, RESULTS_KEY, RESULTS_VERSION)
-        store.upsert("result_verdicts", judge_versions(latest, races, drivers),
+        store.upsert("result_verdicts", assess_versions(latest, races, drivers),
                      RESULTS_KEY, RESULTS_VERSION, n)
 
-    _run(read_feed(spark, feed_path, "results", files_per_batch), judge,
+    _run(read_feed(spark, feed_path, "results", files_per_batch), assess,
          _checkpoint_path(store, "result_verdicts"))
     return store.read("quarantined_results")
 
