@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from podium.operators import evaluate, running
 
-# (label, score); the prediction is score > 0.5, so both rows at exactly 0.5 are negative.
+# Scored rows made up for this test as (label, score); the prediction is score > 0.5,
+# so both rows at exactly 0.5 are negative.
 CASE = [(1, 0.9), (1, 0.8), (0, 0.8), (0, 0.7), (1, 0.5), (0, 0.5), (0, 0.3), (0, 0.2), (0, 0.1)]
 
 

@@ -10,7 +10,8 @@ from podium.sources.tables import SchemaMismatch, SourceTables
 
 from helpers import result, write_sources
 
-# Each results row exercises one rule; the expected rows were worked out by hand.
+# Race entries, drivers and constructors made up for this test. Each results row
+# exercises one rule; the expected rows were worked out by hand.
 EDGE = {
     "results": [
         result(1, 1, 1, 10, 1, 1),        # winner, born 31 December: age is year - year
