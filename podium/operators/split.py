@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.running import hex_prefix_bucket, running_totals
+from podium.session import checkpointed
 
 TRAIN, TEST = "train", "test"
 
@@ -78,12 +79,18 @@ def stratified_split(
     test_fraction: float = 0.25,
     seed: int = 42,
     split_col: str = "split",
+    materialize: bool = True,
 ) -> DataFrame:
     """``df`` plus ``split_col`` ('train' or 'test') with exact per-class sizes.
 
     ``key`` must be unique per row. The quota table has one row per class, which is
-    the only thing broadcast.
+    the only thing broadcast. The rows feed three branches (class counts, per-bucket
+    offsets, ranks); with ``materialize`` they are checkpointed first so an expensive
+    input is computed once. Pass ``materialize=False`` for input that is already cheap
+    to read.
     """
+    if materialize:
+        df = checkpointed(df)
     quotas = class_quotas(df, label, test_fraction).select(label, "test_c")
     hashed = df.withColumn("_h", split_hash(key, seed)).withColumn(
         "_hb", hex_prefix_bucket(F.col("_h"))

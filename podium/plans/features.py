@@ -117,16 +117,22 @@ def entry_rows_of(versions: DataFrame, t: SourceTables) -> DataFrame:
 
 
 def nationality_dictionaries(rows: DataFrame) -> DataFrame:
-    """The two dictionaries ``(kind, nationality, code)``, kind 'driver' or 'constructor'."""
-    values = rows.select(
-        F.lit("driver").alias("kind"), F.col("driver_nationality").alias("nationality")
-    ).unionByName(
-        rows.select(
-            F.lit("constructor").alias("kind"),
-            F.col("constructor_nationality").alias("nationality"),
-        )
+    """The two dictionaries ``(kind, nationality, code)``, kind 'driver' or 'constructor'.
+
+    Both kinds come from one pass over the rows; the distinct values (a small table)
+    are materialised before they are ranked, so the rows are read once.
+    """
+    pairs = F.array(
+        F.struct(F.lit("driver").alias("kind"), F.col("driver_nationality").alias("nationality")),
+        F.struct(F.lit("constructor").alias("kind"), F.col("constructor_nationality").alias("nationality")),
+    )
+    values = (
+        rows.select(F.explode(pairs).alias("_v"))
+        .select("_v.kind", "_v.nationality")
+        .where(F.col("nationality").isNotNull())
+        .distinct()
     )
-    return fit_codes(values, "nationality", by=["kind"])
+    return fit_codes(checkpointed(values), "nationality", by=["kind"])
 
 
 def encode_nationalities(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def distinct_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def _model_of_run(predictions: DataFrame) -> DataFrame:
-    """Per run: the least model_name of its stored rows by code point."""
+    """Per run: the least model_name of its stored rows by code point (the same with or
+    without repeated rows, so callers pass the stored table and skip a distinct)."""
     return predictions.groupBy("run_id").agg(F.min("model_name").alias("model_name"))
 
 
@@ -65,7 +66,7 @@ def run_binary_metrics(t: SourceTables) -> DataFrame:
     """Accuracy, precision, recall, f1 and exact roc_auc of every stored run."""
     rows = distinct_predictions(t.race_predictions)
     metrics = binary_metrics(rows, LABEL, PREDICTED, SCORE, by=["run_id"])
-    return metrics.join(_model_of_run(rows), "run_id", "left").select(
+    return metrics.join(_model_of_run(t.race_predictions), "run_id", "left").select(
         "run_id", "model_name", "rows", "positives", *METRIC_NAMES
     )
 
@@ -74,7 +75,7 @@ def run_confusion_matrix(t: SourceTables) -> DataFrame:
     """All four confusion cells of every stored run."""
     rows = distinct_predictions(t.race_predictions)
     cells = confusion_cells(rows, LABEL, PREDICTED, by=["run_id"])
-    return cells.join(_model_of_run(rows), "run_id", "left").select(
+    return cells.join(_model_of_run(t.race_predictions), "run_id", "left").select(
         "run_id", "model_name", "actual", "predicted", "cnt"
     )
 
@@ -351,7 +352,9 @@ def publish_run_predictions(t: SourceTables, store: TableStore) -> DataFrame:
     other runs' rows alone. Returns both tables read back.
     """
     chosen = latest_finished_runs(t)
-    rows = distinct_predictions(t.race_predictions).join(chosen.select("run_id"), "run_id", "left_semi")
+    rows = checkpointed(
+        distinct_predictions(t.race_predictions).join(chosen.select("run_id"), "run_id", "left_semi")
+    )
     out = None
     for model_name in MODEL_TABLES:
         table = prediction_table_name(model_name)

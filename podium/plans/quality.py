@@ -17,6 +17,7 @@ from podium.functions.text import normal_form
 from podium.operators.dedup import repeated_rows
 from podium.operators.joins import enrich
 from podium.plans.features import DOB_DATE_SQL, LATEST_RESULTS_SQL, latest_results
+from podium.session import checkpointed
 from podium.sources.store import TableStore
 from podium.sources.tables import SourceTables
 
@@ -170,8 +171,11 @@ def validate_results(t: SourceTables) -> DataFrame:
 
 
 def quarantine_invalid_results(t: SourceTables, store: TableStore) -> DataFrame:
-    """Write ``clean_results`` and ``quarantined_results``; return the quarantine rows."""
-    assessed = validate_results(t)
+    """Write ``clean_results`` and ``quarantined_results``; return the quarantine rows.
+
+    The assessed versions feed both tables, so they are materialised once.
+    """
+    assessed = checkpointed(validate_results(t))
     store.replace("clean_results", assessed.where(F.col("reason").isNull()).drop("reason"))
     store.replace(
         "quarantined_results",

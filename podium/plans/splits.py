@@ -27,18 +27,20 @@ def approx_stratified_split(t: SourceTables) -> DataFrame:
 
 
 def win_rate_by_split(t: SourceTables) -> DataFrame:
-    """Rows, winners and win rate overall and on each side of the exact split."""
+    """Rows, winners and win rate overall and on each side of the exact split.
+
+    One rollup aggregation gives both sides and the grand total ('all').
+    """
     split = stratified_train_test_split(t)
-    per_side = split.groupBy("split").agg(
+    rolled = split.rollup("split").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("winner").cast("long").alias("winners")
     )
-    overall = split.agg(
-        F.lit("all").alias("split"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("winner").cast("long").alias("winners"),
+    return rolled.select(
+        F.coalesce(F.col("split"), F.lit("all")).alias("split"),
+        "rows",
+        "winners",
+        round_half_even(ratio(F.col("winners"), F.col("rows"))).alias("win_rate"),
     )
-    both = overall.unionByName(per_side)
-    return both.withColumn("win_rate", round_half_even(ratio(F.col("winners"), F.col("rows"))))
 
 
 def class_balanced_weights(t: SourceTables) -> DataFrame:

@@ -144,15 +144,18 @@ class TableStore:
 
         Only the partitions the batch's keys fall in are read and rewritten: hash
         buckets of the key, or the values of ``partition_column`` for a table created
-        with one. The batch is first reduced per key, so a key repeated many times in
-        one batch is combined map-side before any shuffle.
+        with one; they are found from a scan of the batch's key column alone. The batch
+        is reduced per key, so a key repeated many times in one batch is combined
+        map-side before any shuffle.
         """
         part = partition_column or BUCKET_COLUMN
         columns = [f.name for f in self.schema(name).fields if f.name != BUCKET_COLUMN]
         incoming = latest_per_key(batch.select(*columns), key, version)
         if partition_column is None:
             incoming = incoming.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-        touched = incoming.select(part).distinct()
+            touched = batch.select(bucket_of(key, buckets).alias(BUCKET_COLUMN)).distinct()
+        else:
+            touched = batch.select(partition_column).distinct()
         table = self.read(name)
         current = table.join(touched, table[part].eqNullSafe(touched[part]), "left_semi")
         merged = latest_per_key(current.unionByName(incoming), [key, part], version)
