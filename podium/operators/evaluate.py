@@ -267,21 +267,29 @@ def confusion_cells(
     label: str | Column,
     prediction: str | Column,
     by: Sequence[str] = (),
+    carry: Sequence[Column] = (),
 ) -> DataFrame:
-    """All four cells per group, zeros included: ``*by, actual, predicted, cnt``."""
+    """All four cells per group, zeros included: ``*by, actual, predicted, cnt``.
+
+    ``carry`` adds further named aggregates of each group (for example the group's
+    model name), computed in the same pass and repeated on its four rows.
+    """
     lab, pred = _as_label(label), _as_label(prediction)
     counts = df.groupBy(*by).agg(
         F.sum(lab * pred).cast("long").alias("tp"),
         F.sum((1 - lab) * pred).cast("long").alias("fp"),
         F.sum(lab * (1 - pred)).cast("long").alias("fn"),
         F.sum((1 - lab) * (1 - pred)).cast("long").alias("tn"),
+        *carry,
     )
+    carried = [c for c in counts.columns if c not in (*by, "tp", "fp", "fn", "tn")]
     return counts.select(
         *by,
+        *carried,
         F.expr(
             "stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp) AS (actual, predicted, cnt)"
         ),
-    ).select(*by, F.col("actual").cast("int"), F.col("predicted").cast("int"), "cnt")
+    ).select(*by, *carried, F.col("actual").cast("int"), F.col("predicted").cast("int"), "cnt")
 
 
 def metrics_long(metrics: DataFrame, by: Sequence[str]) -> DataFrame:

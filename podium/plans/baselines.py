@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.numeric import flag, ratio, round_half_even
 from podium.operators.evaluate import binary_metrics, roc_curve
-from podium.plans.features import ENTRY_ROWS_SQL, LATEST_RESULTS_SQL, entry_rows, latest_results
+from podium.plans.features import ENTRY_ROWS_SQL, LATEST_RESULTS_SQL, entry_rows
 from podium.plans.metric_sql import binary_metrics_sql, ratio_sql, roc_points_sql
 from podium.sources.tables import SourceTables
 
@@ -128,15 +128,19 @@ def feature_table_profile(t: SourceTables, features: DataFrame) -> DataFrame:
     """One row profiling the feature build: rows in, rows after each filter, class
     balance and how often the sentinel codes are used.
 
-    The three single-row aggregates are unioned as (name, value) rows and pivoted back
-    into one row, so the profile stays one Spark job.
+    One aggregation per entry gives the delivery count, the distinct entries and the
+    latest grid; its single-row summary and the feature rows' are unioned as (name,
+    value) rows and pivoted back into one row.
     """
-    results = t.results
-    raw = results.agg(
-        F.count(F.lit(1)).alias("results_rows"),
-        F.countDistinct("resultId").alias("distinct_results"),
+    per_entry = t.results.groupBy("resultId").agg(
+        F.count(F.lit(1)).alias("_deliveries"),
+        F.max(F.struct("loaded_at", "grid")).alias("_latest"),
+    )
+    raw = per_entry.agg(
+        F.sum("_deliveries").cast("long").alias("results_rows"),
+        F.count(F.lit(1)).alias("distinct_results"),
+        F.count_if(F.col("_latest.grid") > 0).alias("grid_ok"),
     )
-    grid_ok = latest_results(results, ["grid"]).agg(F.count_if(F.col("grid") > 0).alias("grid_ok"))
     feats = features.agg(
         F.count(F.lit(1)).alias("feature_rows"),
         F.coalesce(F.sum("winner"), F.lit(0)).cast("long").alias("winners"),
@@ -144,7 +148,7 @@ def feature_table_profile(t: SourceTables, features: DataFrame) -> DataFrame:
         F.count_if(F.col("driver_nat_code") == -1).alias("driver_nat_missing"),
         F.count_if(F.col("constructor_nat_code") == -1).alias("constructor_nat_missing"),
     )
-    long = _long(raw).unionByName(_long(grid_ok)).unionByName(_long(feats))
+    long = _long(raw).unionByName(_long(feats))
     wide = long.groupBy().pivot("name", list(PROFILE_COUNTS)).agg(F.first("value"))
     return wide.select(
         *[F.col(c).cast("long").alias(c) for c in PROFILE_COUNTS[:5]],

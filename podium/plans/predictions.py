@@ -74,10 +74,10 @@ def run_binary_metrics(t: SourceTables) -> DataFrame:
 def run_confusion_matrix(t: SourceTables) -> DataFrame:
     """All four confusion cells of every stored run."""
     rows = distinct_predictions(t.race_predictions)
-    cells = confusion_cells(rows, LABEL, PREDICTED, by=["run_id"])
-    return cells.join(_model_of_run(t.race_predictions), "run_id", "left").select(
-        "run_id", "model_name", "actual", "predicted", "cnt"
+    cells = confusion_cells(
+        rows, LABEL, PREDICTED, by=["run_id"], carry=[F.min("model_name").alias("model_name")]
     )
+    return cells.select("run_id", "model_name", "actual", "predicted", "cnt")
 
 
 def run_roc_curve(t: SourceTables, drop_intermediate: bool = True) -> DataFrame:
@@ -243,13 +243,13 @@ def prediction_label_mismatch(t: SourceTables) -> DataFrame:
 
 def prediction_distribution(t: SourceTables) -> DataFrame:
     """Stored predicted_winner values per run, rows counted as stored."""
-    rows = t.race_predictions
-    counts = rows.groupBy("run_id", PREDICTED).agg(F.count(F.lit(1)).alias("cnt"))
-    return (
-        counts.join(_model_of_run(rows), "run_id", "left")
-        .select("run_id", "model_name", PREDICTED, "cnt")
-        .orderBy("run_id", PREDICTED)
+    counts = t.race_predictions.groupBy("run_id", PREDICTED).agg(
+        F.count(F.lit(1)).alias("cnt"), F.min("model_name").alias("_model")
     )
+    per_run = Window.partitionBy("run_id")
+    return counts.select(
+        "run_id", F.min("_model").over(per_run).alias("model_name"), PREDICTED, "cnt"
+    ).orderBy("run_id", PREDICTED)
 
 
 def preview_predictions(t: SourceTables, rows_per_model: int = 5) -> DataFrame:

@@ -33,25 +33,37 @@ def duplicate_result_rows(t: SourceTables) -> DataFrame:
     return repeated_rows(t.results).select("resultId", "loaded_at", "copies")
 
 
-def _reference_check(latest: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:
-    ids = dim.select(F.col(key).alias("_id")).distinct().withColumn("_hit", F.lit(True))
-    joined = latest.select(key).join(ids, latest[key] == ids["_id"], "left")
-    missing = F.col(key).isNotNull() & F.col("_hit").isNull()
-    return joined.agg(
-        F.lit(name).alias("reference"),
-        F.count_if(F.col(key).isNull()).alias("null_refs"),
-        F.count_if(missing).alias("missing_refs"),
-        F.countDistinct(F.when(missing, F.col(key))).alias("distinct_missing_ids"),
-    )
+REFERENCES = (("race", "raceId"), ("driver", "driverId"), ("constructor", "constructorId"))
 
 
 def orphan_result_references(t: SourceTables) -> DataFrame:
-    """Latest versions whose race, driver or constructor id is NULL or dangling."""
-    latest = latest_results(t.results, ["raceId", "driverId", "constructorId"])
-    return (
-        _reference_check(latest, t.races, "raceId", "race")
-        .unionByName(_reference_check(latest, t.drivers, "driverId", "driver"))
-        .unionByName(_reference_check(latest, t.constructors, "constructorId", "constructor"))
+    """Latest versions whose race, driver or constructor id is NULL or dangling.
+
+    One pass over the latest versions: each dimension contributes a found-marker by a
+    left join, one aggregation counts all three references, and the nine counts are
+    unpivoted into three rows.
+    """
+    rows = latest_results(t.results, ["raceId", "driverId", "constructorId"])
+    dims = {"race": t.races, "driver": t.drivers, "constructor": t.constructors}
+    for name, key in REFERENCES:
+        ids = dims[name].select(key).distinct().withColumn(f"_{name}_found", F.lit(True))
+        rows = enrich(rows, ids, key, [f"_{name}_found"])
+    aggs = []
+    for name, key in REFERENCES:
+        missing = F.col(key).isNotNull() & F.col(f"_{name}_found").isNull()
+        aggs += [
+            F.count_if(F.col(key).isNull()).alias(f"{name}_null"),
+            F.count_if(missing).alias(f"{name}_missing"),
+            F.countDistinct(F.when(missing, F.col(key))).alias(f"{name}_distinct"),
+        ]
+    counts = rows.agg(*aggs)
+    triples = ", ".join(
+        f"'{name}', {name}_null, {name}_missing, {name}_distinct" for name, _ in REFERENCES
+    )
+    return counts.select(
+        F.expr(
+            f"stack(3, {triples}) AS (reference, null_refs, missing_refs, distinct_missing_ids)"
+        )
     )
 
 
