@@ -47,13 +47,19 @@ def bucket_of(key: str | Column, buckets: int) -> Column:
 
 
 class TableStore:
-    """Parquet tables under ``root``, registered in the catalog database ``database``."""
+    """Parquet tables under ``root``, registered in the catalog database ``database``.
+
+    A database created here gets its location under ``root`` too, so a store writes
+    nothing outside its own folder.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "podium"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'"
+        )
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
