@@ -23,12 +23,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.numeric import flag, ratio, round_half_even
 from podium.operators.joins import join_null_safe
-from podium.operators.running import running_totals, with_quantile_bucket
+from podium.operators.running import quantile_splits, running_totals, with_quantile_bucket
 from podium.session import checkpointed
 
 METRIC_NAMES = ("accuracy", "precision", "recall", "f1", "roc_auc")
@@ -154,6 +155,74 @@ def roc_auc(
     )
 
 
+def approx_roc_auc(
+    df: DataFrame,
+    label: str | Column,
+    score: str | Column,
+    by: Sequence[str] = (),
+    relative_error: float = 0.005,
+    bins: int = 1024,
+) -> DataFrame:
+    """Per group: rows, positives and a ROC AUC within ``relative_error`` of the exact.
+
+    Scores are placed in ``bins`` approximate-quantile bins and only per-(group, bin)
+    counts are kept: no sort of the distinct scores. Pairs of different scores in one
+    bin are counted as ties, so the error is at most ``sum(neg_b * pos_b) / (2 P N)``,
+    which the same counts give exactly. Groups whose bound exceeds the allowance are
+    computed exactly instead, so every returned value meets it.
+    """
+    by = list(by)
+    counts = checkpointed(score_counts(df, label, score, by))
+    splits = quantile_splits(counts, SCORE, rows_per_bucket=1, max_buckets=bins)
+    binned = Bucketizer(splits=splits, inputCol=SCORE, outputCol="_bin", handleInvalid="keep").transform(counts)
+    per_bin = binned.groupBy(*by, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    above = Window.partitionBy(*by).orderBy(F.col("_bin").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    per_bin = per_bin.withColumn("_pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
+    big = "decimal(38,0)"
+    summed = per_bin.groupBy(*by).agg(
+        F.sum("pos").alias("pos"),
+        F.sum("neg").alias("neg"),
+        F.sum(F.col("neg").cast(big) * (2 * F.col("_pos_above") + F.col("pos")).cast(big)).alias("_auc2"),
+        F.sum(F.col("neg").cast(big) * F.col("pos").cast(big)).alias("_slack"),
+    )
+    estimate = _auc_expr(F.col("pos"), F.col("neg"), F.col("_auc2"))
+    bound = _auc_expr(F.col("pos"), F.col("neg"), F.col("_slack"))
+    estimated = checkpointed(
+        summed.select(*by, "pos", "neg", estimate.alias("roc_auc"), bound.alias("_bound"))
+    )
+    ok = estimated.where(
+        F.col("roc_auc").isNull() | (F.col("_bound") <= F.lit(relative_error) * F.col("roc_auc"))
+    )
+    approximate = ok.select(
+        *by, (F.col("pos") + F.col("neg")).cast("long").alias("rows"),
+        F.col("pos").alias("positives"), "roc_auc",
+    )
+    redo = estimated.where(
+        F.col("roc_auc").isNotNull() & (F.col("_bound") > F.lit(relative_error) * F.col("roc_auc"))
+    ).select(*by)
+    if redo.limit(1).count() == 0:
+        return approximate
+    rest = join_null_safe(counts, redo, by, "inner") if by else counts
+    exact = _exact_auc_from_counts(_bucketed(rest), by)
+    return approximate.unionByName(exact)
+
+
+def _exact_auc_from_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    summed = _cumulated(counts, by).groupBy(*by).agg(
+        F.sum("pos").alias("pos"),
+        F.sum("neg").alias("neg"),
+        _auc_twice_numerator().alias("_auc2"),
+    )
+    return summed.select(
+        *by,
+        (F.col("pos") + F.col("neg")).cast("long").alias("rows"),
+        F.col("pos").alias("positives"),
+        _auc_expr(F.col("pos"), F.col("neg"), F.col("_auc2")).alias("roc_auc"),
+    )
+
+
 def _attach_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join per-group totals; without groups the single total row becomes literals."""
     if by:

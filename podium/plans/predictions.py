@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium.functions.numeric import flag, round_half_even
+from podium.operators.evaluate import approx_roc_auc as evaluate_approx_roc_auc
 from podium.operators.evaluate import (
     METRIC_NAMES,
     binary_metrics,
@@ -97,22 +98,12 @@ def approx_roc_curve(t: SourceTables, max_points: int = 1000) -> DataFrame:
     return roc_curve(rows, LABEL, SCORE, by=["run_id"], drop_intermediate=False, max_points=max_points)
 
 
-def approx_roc_auc(t: SourceTables, max_points: int = 1000) -> DataFrame:
-    """roc_auc of every run as the trapezoid area under its reduced curve.
-
-    The reduced curve keeps exact points at most ``1 / max_points`` of the rows apart,
-    so the area differs from the exact value by at most about half the largest false
-    positive step between kept points. ``rows`` is exact.
-    """
+def approx_roc_auc(t: SourceTables, relative_error: float = 0.005) -> DataFrame:
+    """ROC AUC of every run within ``relative_error`` of the exact value, from
+    per-bin counts instead of a sort of every distinct score; ``rows`` is exact."""
     rows = distinct_predictions(t.race_predictions)
-    curve = roc_curve(rows, LABEL, SCORE, by=["run_id"], drop_intermediate=False, max_points=max_points)
-    along = Window.partitionBy("run_id").orderBy("point")
-    step = (F.col("fpr") - F.lag("fpr").over(along)) * (F.col("tpr") + F.lag("tpr").over(along)) / 2
-    area = curve.select("run_id", step.alias("_a")).groupBy("run_id").agg(
-        F.coalesce(F.sum("_a"), F.lit(0.0)).alias("roc_auc")
-    )
-    counts = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
-    return area.join(counts, "run_id", "inner").select("run_id", "rows", "roc_auc")
+    auc = evaluate_approx_roc_auc(rows, LABEL, SCORE, by=["run_id"], relative_error=relative_error)
+    return auc.select("run_id", "rows", "roc_auc")
 
 
 def calibration_by_run(t: SourceTables, bins: int = 10) -> DataFrame:

@@ -160,3 +160,20 @@ def test_round_half_even(spark):
 
     row = spark.range(1).select(round_half_even(F.lit(0.03125)).alias("v")).first()
     assert row.v == 0.0312
+
+
+@pytest.mark.parametrize("bins", [1024, 3])
+def test_approximate_auc_meets_its_bound(spark, bins):
+    rnd = random.Random(5)
+    rows, groups = [], []
+    for g in ("a", "b"):
+        for _ in range(400):
+            rows.append((int(rnd.random() < 0.15), round(rnd.random(), 3)))
+            groups.append(g)
+    df = _frame(spark, rows, groups)
+    got = {r.g: r for r in evaluate.approx_roc_auc(df, "label", "score", by=["g"], bins=bins).collect()}
+    for g in ("a", "b"):
+        pairs = [rows[i] for i in range(len(rows)) if groups[i] == g]
+        exact = _brute_auc(pairs)
+        assert got[g].rows == len(pairs)
+        assert abs(got[g].roc_auc - exact) <= 0.005 * exact + 1e-12
