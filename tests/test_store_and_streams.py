@@ -30,6 +30,10 @@ def test_partition_replace_keeps_other_runs(spark, scratch):
     assert store.read("preds").count() == 3
     predictions.clear_runs(store, "preds", spark.createDataFrame([("b",)], "run_id STRING"))
     assert {r.run_id for r in store.read("preds").collect()} == {"a"}
+    # A made-up run id holding a quote must still name only its own partition.
+    store.append("preds", spark.createDataFrame([row("o'k", 0.2)], PREDICTION_DDL))
+    predictions.clear_runs(store, "preds", spark.createDataFrame([("o'k",)], "run_id STRING"))
+    assert {r.run_id for r in store.read("preds").collect()} == {"a"}
 
 
 def test_upsert_is_order_free_and_idempotent(spark, scratch, data_dir):
