@@ -29,7 +29,7 @@ from podium.plans.features import LATEST_RESULTS_SQL, latest_results
 from podium.plans.metric_sql import binary_metrics_sql, roc_points_sql
 from podium.session import checkpointed
 from podium.sources.schemas import PREDICTION_DDL
-from podium.sources.store import TableStore
+from podium.sources.store import TableStore, overwrite_mode
 from podium.sources.tables import SourceTables
 
 LABEL, PREDICTED, SCORE = "actual_winner", "predicted_winner", "predicted_proba"
@@ -427,17 +427,13 @@ def clear_runs(store: TableStore, table: str, run_ids: DataFrame) -> None:
     empty_view = f"_empty_{table}"
     store.spark.createDataFrame([], T.StructType(kept)).createOrReplaceTempView(empty_view)
     listed = store.read(table).join(run_ids, "run_id", "left_semi").select("run_id").distinct()
-    previous = store.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    store.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
+    with overwrite_mode(store.spark, "static"):
         for row in listed.collect():
             run_id = row[0].replace("'", "''")
             store.spark.sql(
                 f"INSERT OVERWRITE TABLE {store.qualified(table)} PARTITION (run_id = '{run_id}') "
                 f"SELECT * FROM {empty_view}"
             )
-    finally:
-        store.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 # Reference SQL (DuckDB dialect).

@@ -18,7 +18,9 @@ committer, and a failed job leaves the previous files in place.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,24 @@ from podium.operators.dedup import latest_per_key
 
 BUCKET_COLUMN = "_bucket"
 
+# Inserts into catalog tables take the partition overwrite mode from the session, not
+# from a write option, so the store sets it around each insert; the lock keeps two
+# threads of one process from interleaving those settings.
+_OVERWRITE_MODE_LOCK = threading.RLock()
+
+
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Run a block with ``spark.sql.sources.partitionOverwriteMode`` set to ``mode``."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    with _OVERWRITE_MODE_LOCK:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, mode)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, previous)
+
 
 def conform(df: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Select the schema's columns in its order, cast to its types.
@@ -102,12 +122,8 @@ class TableStore:
     def _insert(self, name: str, df: DataFrame, overwrite: bool) -> None:
         table_schema = self.schema(name)
         rows = conform(df, table_schema)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
+        with overwrite_mode(self.spark, "dynamic"):
             rows.write.insertInto(self.qualified(name), overwrite=overwrite)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, matched to the table's columns by name and cast to its types."""
