@@ -25,31 +25,31 @@ _PLACE_BITS = 20
 _PLACES = 1 << _PLACE_BITS
 
 
-def _pairwise(values: Column, distance: int, merge) -> Column:
-    """Merge each element with the one ``distance`` places on."""
-    return F.zip_with(values, F.slice(values, distance + 1, F.size(values)), merge)
-
-
-def _hash_pair(a: Column, b: Column) -> Column:
-    return F.xxhash64(a, b)
-
-
-def _smaller(a: Column, b: Column) -> Column:
-    return F.least(a, b)
-
-
-def gram_codes(words: Column) -> Column:
-    """One code per four-word gram: the upper bits of its hash, then its place."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    grams = _pairwise(_pairwise(hashes, 1, _hash_pair), 2, _hash_pair)
-    return F.transform(
-        grams, lambda h, i: h.bitwiseAND(F.lit(-_PLACES)).bitwiseOR(i.cast("long") % _PLACES)
+def _merged(rows: DataFrame, column: str, distance: int, merge) -> DataFrame:
+    """Merge each element of an array column with the one ``distance`` places on. Every
+    step is a column of its own, so that arrays used twice are computed once."""
+    values = F.col(column)
+    return rows.withColumn(column, F.zip_with(values, F.slice(values, distance + 1, F.size(values)), merge))
+
+
+def with_gram_codes(rows: DataFrame, words: str, out: str) -> DataFrame:
+    """Add ``out``: one code per four-word gram of the array ``words``, made of the upper
+    bits of the gram's hash and its place."""
+    rows = rows.withColumn(out, F.transform(words, lambda w: F.xxhash64(w)))
+    for distance in (1, 2):
+        rows = _merged(rows, out, distance, lambda a, b: F.xxhash64(a, b))
+    return rows.withColumn(
+        out,
+        F.transform(out, lambda h, i: h.bitwiseAND(F.lit(-_PLACES)).bitwiseOR(i.cast("long") % _PLACES)),
     )
 
 
-def window_minima(codes: Column) -> Column:
-    """The smallest of each code and the six after it: the grams of one window."""
-    return _pairwise(_pairwise(_pairwise(codes, 1, _smaller), 2, _smaller), 3, _smaller)
+def with_window_minima(rows: DataFrame, codes: str) -> DataFrame:
+    """Replace each code by the smallest of it and the six after it, the grams of one
+    window, and keep every result once."""
+    for distance in (1, 2, 3):
+        rows = _merged(rows, codes, distance, lambda a, b: F.least(a, b))
+    return rows.withColumn(codes, F.array_distinct(codes))
 
 
 def short_codes(words: Column, length: int) -> Column:
@@ -80,12 +80,13 @@ def passages(benchmark: DataFrame, text: str = "text", item: str = "item_id") ->
         .agg(F.collect_set("item").alias("items"))
     )
     size = F.size("passage")
-    long_codes = F.slice(gram_codes(F.col("passage")), 1, WINDOW_WORDS - GRAM_WORDS + 1)
     # Every gram that ties for the smallest hash counts, whichever the document keeps.
-    smallest = F.filter(
-        F.col("codes"), lambda c: gram_hash(c) == gram_hash(F.array_min(F.col("codes")))
+    smallest = F.filter("codes", lambda c: gram_hash(c) == gram_hash(F.array_min("codes")))
+    whole = (
+        with_gram_codes(runs.where(size == WINDOW_WORDS), "passage", "codes")
+        .withColumn("codes", F.slice("codes", 1, WINDOW_WORDS - GRAM_WORDS + 1))
+        .withColumn("codes", smallest)
     )
-    whole = runs.where(size == WINDOW_WORDS).withColumn("codes", long_codes).withColumn("codes", smallest)
     short = runs.where(size < WINDOW_WORDS).withColumn(
         "codes",
         F.array(F.xxhash64(size, F.col("passage")).bitwiseAND(F.lit(-_PLACES))),
@@ -112,10 +113,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", key
     size = F.size("passage")
     lengths = known.where(size < WINDOW_WORDS).select(size).distinct().collect()  # at most nine
     words = docs.select(F.col(key).alias("doc"), ascii_words(F.col(text)).alias("w"))
-    minima = F.array_distinct(window_minima(gram_codes(F.col("w"))))
+    coded = with_window_minima(with_gram_codes(words, "w", "codes"), "codes")
     short = [short_codes(F.col("w"), n) for (n,) in sorted(lengths)]
     prints = written(
-        words.select("doc", F.size("w").alias("n"), F.concat(minima, *short).alias("codes")), "fingerprints"
+        coded.select("doc", F.size("w").alias("n"), F.concat("codes", *short).alias("codes")), "fingerprints"
     )
     place = F.pmod("code", F.lit(_PLACES)).cast("int")
     candidates = (
