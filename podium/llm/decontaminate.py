@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.text import ascii_words, written
+from podium.llm.text import ascii_words, bound, written
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 4
@@ -55,12 +55,13 @@ def with_window_minima(rows: DataFrame, codes: str) -> DataFrame:
 def short_codes(words: Column, length: int) -> Column:
     """One code per run of ``length`` words, all of them kept."""
     starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length))
-    return F.transform(
-        F.coalesce(starts, F.array().cast("array<int>")),
-        lambda i: F.xxhash64(F.lit(length), F.slice(words, i + 1, length))
-        .bitwiseAND(F.lit(-_PLACES))
-        .bitwiseOR(i.cast("long") % _PLACES),
-    )
+    starts = F.coalesce(starts, F.array().cast("array<int>"))
+
+    def code(own: Column, i: Column) -> Column:
+        hashed = F.xxhash64(F.lit(length), F.slice(own, i + 1, length))
+        return hashed.bitwiseAND(F.lit(-_PLACES)).bitwiseOR(i.cast("long") % _PLACES)
+
+    return bound(words, lambda own: F.transform(starts, lambda i: code(own, i)))
 
 
 def gram_hash(code: Column) -> Column:
@@ -81,7 +82,7 @@ def passages(benchmark: DataFrame, text: str = "text", item: str = "item_id") ->
     )
     size = F.size("passage")
     # Every gram that ties for the smallest hash counts, whichever the document keeps.
-    smallest = F.filter("codes", lambda c: gram_hash(c) == gram_hash(F.array_min("codes")))
+    smallest = bound(F.array_min("codes"), lambda low: F.filter("codes", lambda c: gram_hash(c) == gram_hash(low)))
     whole = (
         with_gram_codes(runs.where(size == WINDOW_WORDS), "passage", "codes")
         .withColumn("codes", F.slice("codes", 1, WINDOW_WORDS - GRAM_WORDS + 1))
@@ -132,8 +133,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", key
         .agg(F.collect_set(F.struct((F.col("at") - F.col("offset")).alias("start"), "passage", "items")).alias("hits"))
     )
     candidates = written(candidates, "candidates")
-    same = F.filter(
-        "hits", lambda h: F.slice("w", h["start"] + 1, F.size(h["passage"])) == h["passage"]
+    same = bound(
+        ascii_words(F.col("text")),
+        lambda w: F.filter("hits", lambda h: F.slice(w, h["start"] + 1, F.size(h["passage"])) == h["passage"]),
     )
     places = F.flatten(
         F.transform("same", lambda h: F.sequence(h["start"], h["start"] + F.size(h["passage"]) - 1))
@@ -141,7 +143,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", key
     found = (
         docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
         .join(candidates, F.col("key").eqNullSafe(F.col("doc")))
-        .select("doc", "hits", ascii_words(F.col("text")).alias("w"))
         .select("doc", same.alias("same"))
         .select("doc", F.size(F.array_distinct(places)).alias("n_hit"),
                 F.flatten(F.transform("same", lambda h: h["items"])).alias("items"))

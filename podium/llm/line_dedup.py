@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm.text import ascii_lower, written
+from podium.llm.text import ascii_lower, bound, written
 from podium.session import scratch_dir
 
 MIN_DOCS = 10
@@ -134,7 +134,7 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
     same = docs[key].eqNullSafe(hits["doc"]) & (F.xxhash64(docs[text]) == hits["version"])
     every = text_lines(docs[text])
     kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("dropped"))
-    shorter = F.array_join(F.transform(kept, lambda i: F.get(every, i)), "\n")
+    shorter = bound(every, lambda e: F.array_join(F.transform(kept, lambda i: F.get(e, i)), "\n"))
     return docs.join(hits, same, "left").select(
         *[
             F.when(F.col("dropped").isNull(), docs[c]).otherwise(shorter).alias(c) if c == text else docs[c]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,12 @@ def ascii_words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, even where ``use`` refers to it
+    inside another array function's lambda, which would compute it for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 

@@ -112,6 +112,13 @@ def _store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
+    """Rows as a frame whose page ids stay exact next to NULLs."""
+    columns = zip(*rows) if rows else ([] for _ in names)
+    exact = ("page_id", "refers_to")
+    return pd.DataFrame({n: pd.array(list(c), "Int64") if n in exact else list(c) for n, c in zip(names, columns)})
+
+
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Write every page as a record below ``folder`` and return the written captures:
     ``key`` (sortable URL key), ``page_id``, ``file``, ``offset`` and ``length``.
@@ -144,8 +151,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                 out.write(member)
                 done.append((capture_key(address), page, name, at, len(member)))
                 at += len(member)
-            frame = pd.DataFrame(done, columns=["key", "page_id", "file", "offset", "length"])
-            yield frame.astype({"page_id": "Int64"})
+            yield _frame(done, ["key", "page_id", "file", "offset", "length"])
         if out is not None:
             out.close()
 
@@ -281,10 +287,9 @@ def read_archives(captures: DataFrame, folder: str, payloads: bool = True) -> Da
                     name, file = where, store.open_input_file(f"{root}/{where}")
                 data = memoryview(file.read_at(end - start, start))
                 records = [read_record(data[at - start : at - start + size]) for _, at, size in places[i:j]]
-                rows = pd.DataFrame(records, columns=names)
                 if not payloads:
-                    rows["payload"] = None
-                yield rows.astype({"page_id": "Int64", "refers_to": "Int64"})
+                    records = [r | {"payload": None} for r in records]
+                yield _frame([tuple(r.values()) for r in records], names)
                 i = j
 
     stretch = F.floor(F.col("offset") / (8 * READ_BYTES))  # a file's parts can be read by several tasks
