@@ -23,13 +23,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.numeric import flag, ratio, round_half_even
 from podium.operators.joins import join_null_safe
-from podium.operators.running import quantile_splits, running_totals, with_quantile_bucket
+from podium.operators.running import running_totals, with_quantile_bucket
 from podium.session import checkpointed
 
 METRIC_NAMES = ("accuracy", "precision", "recall", "f1", "roc_auc")
@@ -169,14 +168,14 @@ def approx_roc_auc(
     counts are kept: no sort of the distinct scores. Pairs of different scores in one
     bin are counted as ties, so the error is at most ``sum(neg_b * pos_b) / (2 P N)``,
     which the same counts give exactly. Groups whose bound exceeds the allowance are
-    computed exactly instead, so every returned value meets it.
+    computed exactly instead, so every returned value meets it. Groups lacking a class
+    are omitted.
     """
     by = list(by)
     counts = checkpointed(score_counts(df, label, score, by))
-    splits = quantile_splits(counts, SCORE, rows_per_bucket=1, max_buckets=bins)
-    binned = Bucketizer(splits=splits, inputCol=SCORE, outputCol="_bin", handleInvalid="keep").transform(counts)
+    binned = with_quantile_bucket(counts, SCORE, "_bin", rows_per_bucket=1, max_buckets=bins)
     per_bin = binned.groupBy(*by, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    above = Window.partitionBy(*by).orderBy(F.col("_bin").desc()).rowsBetween(
+    above = Window.partitionBy(*by).orderBy("_bin").rowsBetween(
         Window.unboundedPreceding, -1
     )
     per_bin = per_bin.withColumn("_pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
@@ -186,7 +185,7 @@ def approx_roc_auc(
         F.sum("neg").alias("neg"),
         F.sum(F.col("neg").cast(big) * (2 * F.col("_pos_above") + F.col("pos")).cast(big)).alias("_auc2"),
         F.sum(F.col("neg").cast(big) * F.col("pos").cast(big)).alias("_slack"),
-    )
+    ).where((F.col("pos") > 0) & (F.col("neg") > 0))
     estimate = _auc_expr(F.col("pos"), F.col("neg"), F.col("_auc2"))
     bound = _auc_expr(F.col("pos"), F.col("neg"), F.col("_slack"))
     estimated = checkpointed(
@@ -252,9 +251,9 @@ def roc_curve(
     scores from high to low. With ``drop_intermediate`` a point is kept only if it is
     the first or the last, or if its step from the previous point (new negatives, new
     positives) differs from its step to the next. With ``max_points`` the curve keeps
-    only the points where the share of rows scored so far crosses a multiple of
-    1/max_points (and the last point), so at most max_points + 1 rows remain, each
-    exact. Groups lacking a class are omitted.
+    only the points where fpr or tpr crosses a multiple of 2/max_points, so at most
+    max_points + 1 rows remain, each exact, and the area under the curve changes by at
+    most 2/max_points. Groups lacking a class are omitted.
     """
     by = list(by)
     if counts is None:
@@ -265,7 +264,7 @@ def roc_curve(
         .where((F.col("_P") > 0) & (F.col("_N") > 0))
     )
     cum = _cumulated(counts, by)
-    if drop_intermediate or max_points:
+    if drop_intermediate:
         cum = _with_next_step(cum, counts, by)
     if drop_intermediate:
         keep = (
@@ -277,11 +276,13 @@ def roc_curve(
         cum = cum.where(keep)
     cum = _attach_totals(cum, totals, by)
     if max_points:
-        rows = F.col("_P") + F.col("_N")
-        scored = F.col("cum_pos") + F.col("cum_neg")
-        previous = scored - F.col("pos") - F.col("neg")
-        crossed = F.floor(scored * max_points / rows) > F.floor(previous * max_points / rows)
-        cum = cum.where(crossed | F.col("_next_neg").isNull())
+        steps = max(1, max_points // 2)
+
+        def crosses(so_far: str, new: str, total: str) -> Column:
+            before = F.col(so_far) - F.col(new)
+            return F.floor(F.col(so_far) * steps / F.col(total)) > F.floor(before * steps / F.col(total))
+
+        cum = cum.where(crosses("cum_pos", "pos", "_P") | crosses("cum_neg", "neg", "_N"))
     if drop_intermediate or max_points:
         cum = running_totals(
             cum.select(*by, SCORE, BUCKET, "cum_pos", "cum_neg", "_P", "_N"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.operators.running import hex_prefix_bucket, running_totals
+from podium.operators.running import hex_prefix_bucket
 from podium.session import checkpointed
 
 TRAIN, TEST = "train", "test"
@@ -95,14 +95,34 @@ def stratified_split(
     hashed = df.withColumn("_h", split_hash(key, seed)).withColumn(
         "_hb", hex_prefix_bucket(F.col("_h"))
     )
-    ranked = running_totals(
-        hashed, [label], [F.col("_h"), F.col(key)], "_hb", ordinal="_pos"
-    )
-    joined = ranked.join(F.broadcast(quotas), label, "inner")
+    boundary = F.broadcast(_test_boundary(hashed, quotas, label, key))
+    place = F.struct(F.col("_h"), F.col(key).alias("_k"))
+    joined = hashed.join(boundary, label, "inner")
     return joined.select(
         *df.columns,
-        F.when(F.col("_pos") <= F.col("test_c"), F.lit(TEST)).otherwise(F.lit(TRAIN)).alias(split_col),
+        F.when(place <= F.col("_last"), F.lit(TEST)).otherwise(F.lit(TRAIN)).alias(split_col),
+    )
+
+
+def _test_boundary(hashed: DataFrame, quotas: DataFrame, label: str, key: str) -> DataFrame:
+    """Per class, the last test row's ``_last`` (hash, key); NULL without test rows.
+
+    Rows are counted per hash bucket; only the bucket in which a class's quota ends is
+    ranked, so no row outside these buckets is shuffled.
+    """
+    earlier = Window.partitionBy(label).orderBy("_hb").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = hashed.groupBy(label, "_hb").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    quota = F.col("test_c")
+    edges = sizes.join(F.broadcast(quotas), label).where(
+        (F.col("_before") < quota) & (quota <= F.col("_before") + F.col("_n"))
+    ).select(label, "_hb", (quota - F.col("_before")).alias("_need"))
+    inside = Window.partitionBy(label).orderBy("_h", key)
+    ranked = hashed.join(F.broadcast(edges), [label, "_hb"]).withColumn("_pos", F.row_number().over(inside))
+    last = ranked.where(F.col("_pos") == F.col("_need")).select(
+        label, F.struct(F.col("_h"), F.col(key).alias("_k")).alias("_last")
     )
+    return quotas.select(label).join(last, label, "left")
 
 
 def approximate_split(

@@ -40,10 +40,9 @@ def latest_results_upsert(t: SourceTables, store: TableStore, buckets: int | Non
     buckets its keys fall in and keeps the latest ``loaded_at`` per key, so replaying
     the same input, or feeding it in batches of any size and order, changes nothing.
     """
-    n = buckets or int(t.spark.conf.get("spark.sql.shuffle.partitions"))
     if not store.exists("latest_results"):
-        store.create_keyed("latest_results", SOURCE_DDL["results"])
-    store.upsert("latest_results", t.results, "resultId", ["loaded_at"], n)
+        store.create_keyed("latest_results", SOURCE_DDL["results"], buckets)
+    store.upsert("latest_results", t.results, "resultId", ["loaded_at"])
     return store.read_keyed("latest_results")
 
 

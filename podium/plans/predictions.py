@@ -9,6 +9,8 @@ all runs are evaluated together and a run holding most rows is combined map-side
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,11 +47,11 @@ MODEL_TABLES = {
 
 
 def prediction_table_name(model_name: str) -> str:
-    """The prediction table that holds a model's rows."""
+    """The prediction table that holds a model's rows; different names never share one."""
     if model_name in MODEL_TABLES:
         return MODEL_TABLES[model_name]
-    snake = "".join(f"_{c.lower()}" if c.isupper() else c for c in model_name).strip("_")
-    return f"predictions_{snake}"
+    readable = "".join(c if c.isascii() and c.isalnum() else "_" for c in model_name.lower())[:40]
+    return f"predictions_{readable}_{hashlib.md5(model_name.encode()).hexdigest()[:12]}"
 
 
 def distinct_predictions(predictions: DataFrame) -> DataFrame:
@@ -208,7 +210,7 @@ def duplicate_prediction_rows(t: SourceTables) -> DataFrame:
 
 def runs_without_predictions(t: SourceTables) -> DataFrame:
     """Recorded runs that stored no prediction rows."""
-    stored = t.race_predictions.select("run_id")
+    stored = t.race_predictions.select("run_id").distinct()  # a few runs hold most rows
     return t.model_runs.join(stored, "run_id", "left_anti").select(
         "run_id", "model_name", "status", "start_time", "end_time"
     )
@@ -340,20 +342,22 @@ def publish_run_predictions(t: SourceTables, store: TableStore) -> DataFrame:
     """Copy each model's latest finished run into that model's prediction table.
 
     Tables are partitioned by run_id, so a rerun replaces that run's rows and leaves
-    other runs' rows alone. Returns both tables read back.
+    other runs' rows alone. Rows go by the model of their run. Returns both tables read
+    back, after counting that they hold every row of the chosen runs.
     """
-    chosen = latest_finished_runs(t)
-    rows = checkpointed(
-        distinct_predictions(t.race_predictions).join(chosen.select("run_id"), "run_id", "left_semi")
-    )
+    chosen = latest_finished_runs(t).select("run_id", F.col("model_name").alias("_model"))
+    rows = checkpointed(distinct_predictions(t.race_predictions).join(chosen, "run_id"))
     out = None
     for model_name in MODEL_TABLES:
         table = prediction_table_name(model_name)
         if not store.exists(table):
             store.create_or_replace(table, PREDICTION_DDL, partition_by=("run_id",))
-        store.replace_partitions(table, rows.where(F.col("model_name") == model_name))
+        store.replace_partitions(table, rows.where(F.col("_model") == model_name))
         back = store.read(table).select(*PREDICTION_COLUMNS)
         out = back if out is None else out.unionByName(back)
+    expected, stored = rows.count(), out.join(chosen, "run_id", "left_semi").count()
+    if stored != expected:
+        raise RuntimeError(f"published {stored} of {expected} prediction rows")
     return out
 
 
@@ -372,14 +376,10 @@ def verify_prediction_tables(store: TableStore, tables: list[str]) -> DataFrame:
 
 
 def stage_predictions_by_model(t: SourceTables, store: TableStore) -> list[str]:
-    """Store the stored prediction rows as written, one table per model name."""
-    names = []
-    models = [r[0] for r in t.race_predictions.select("model_name").distinct().collect()]
-    for model_name in sorted(m for m in models if m is not None):
-        table = prediction_table_name(model_name)
-        store.replace(table, t.race_predictions.where(F.col("model_name") == model_name))
-        names.append(table)
-    return names
+    """Store the stored prediction rows as written, in one table partitioned by the exact
+    model name."""
+    store.replace("stored_predictions", t.race_predictions, partition_by=("model_name",))
+    return ["stored_predictions"]
 
 
 def resume_interrupted_runs(t: SourceTables, store: TableStore | None = None) -> DataFrame:

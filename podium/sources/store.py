@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from podium.operators.dedup import latest_per_key
 
 BUCKET_COLUMN = "_bucket"
+BUCKET_PROPERTY = "podium.buckets"
 
 # Inserts into catalog tables take the partition overwrite mode from the session, not
 # from a write option, so the store sets it around each insert; the lock keeps two
@@ -135,50 +136,43 @@ class TableStore:
 
     # Keyed tables -----------------------------------------------------------------
 
-    def create_keyed(
-        self, name: str, schema: T.StructType | str, partition_column: str | None = None
-    ) -> None:
-        """Create an empty keyed table partitioned by a hash bucket of the key, or by
-        ``partition_column`` (a column of ``schema`` that never changes for a key)."""
+    def create_keyed(self, name: str, schema: T.StructType | str, buckets: int | None = None) -> None:
+        """Create an empty keyed table partitioned by a hash bucket of the key.
+
+        The number of buckets (the session's shuffle partitions by default) is stored
+        with the table, so later merges use it whatever their session is set to.
+        """
         if isinstance(schema, str):
             schema = T.StructType.fromDDL(schema)
-        if partition_column:
-            fields = [f for f in schema.fields if f.name != partition_column]
-            fields += [f for f in schema.fields if f.name == partition_column]
-            self.create_or_replace(name, T.StructType(fields), partition_by=(partition_column,))
-            return
+        count = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         bucketed = T.StructType(list(schema.fields) + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
         self.create_or_replace(name, bucketed, partition_by=(BUCKET_COLUMN,))
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{BUCKET_PROPERTY}' = '{count}')")
+
+    def bucket_count(self, name: str) -> int:
+        """The number of buckets a keyed table was created with."""
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").where(F.col("key") == BUCKET_PROPERTY).first()
+        if found is None:
+            raise ValueError(f"{name} is not a keyed table")
+        return int(found["value"])
 
     def read_keyed(self, name: str) -> DataFrame:
         return self.read(name).drop(BUCKET_COLUMN)
 
-    def upsert(
-        self,
-        name: str,
-        batch: DataFrame,
-        key: str,
-        version: Sequence[str],
-        buckets: int,
-        partition_column: str | None = None,
-    ) -> None:
+    def upsert(self, name: str, batch: DataFrame, key: str, version: Sequence[str]) -> list[int]:
         """Merge ``batch`` into a keyed table, keeping per key the highest ``version``.
 
-        Only the partitions the batch's keys fall in are read and rewritten: hash
-        buckets of the key, or the values of ``partition_column`` for a table created
-        with one; they are found from a scan of the batch's key column alone. The batch
-        is reduced per key, so a key repeated many times in one batch is combined
-        map-side before any shuffle.
+        Only the buckets that the batch's keys fall in are read and rewritten, one file
+        each; their numbers (at most one per bucket) come from a scan of the batch's key
+        column and are returned. The batch is reduced per key, so a key repeated many
+        times in one batch is combined map-side before any shuffle.
         """
-        part = partition_column or BUCKET_COLUMN
+        buckets = self.bucket_count(name)
         columns = [f.name for f in self.schema(name).fields if f.name != BUCKET_COLUMN]
         incoming = latest_per_key(batch.select(*columns), key, version)
-        if partition_column is None:
-            incoming = incoming.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-            touched = batch.select(bucket_of(key, buckets).alias(BUCKET_COLUMN)).distinct()
-        else:
-            touched = batch.select(partition_column).distinct()
-        table = self.read(name)
-        current = table.join(touched, table[part].eqNullSafe(touched[part]), "left_semi")
-        merged = latest_per_key(current.unionByName(incoming), [key, part], version)
-        self.replace_partitions(name, merged)
+        incoming = incoming.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
+        touched = [r[0] for r in batch.select(bucket_of(key, buckets)).distinct().collect()]
+        current = self.read(name).where(F.col(BUCKET_COLUMN).isin(touched))
+        merged = latest_per_key(current.unionByName(incoming), [key, BUCKET_COLUMN], version)
+        self.replace_partitions(name, merged.repartition(BUCKET_COLUMN))
+        return touched

@@ -10,8 +10,9 @@ progress, gives the same tables as an uninterrupted run.
 - ``stream_quarantine_results``: the verdict on every entry's latest version, published
   as a clean view and a quarantine view of one keyed table, so an entry can never be
   in both;
-- ``stream_win_rate_by_season``: latest versions partitioned by season plus a
-  per-season table; a batch rewrites and re-aggregates only the seasons it touches;
+- ``stream_win_rate_by_season``: latest versions plus, for each bucket of them, counts
+  per season; a batch rewrites and counts only the buckets it touches, so an entry that
+  moves to another race or season is counted once;
 - ``stream_score_results``: scores from a saved model, replaced when a newer version
   lands (a version that no longer yields a feature row removes the score);
 - ``stream_prediction_counts``: running counts of appended prediction rows.
@@ -28,7 +29,7 @@ from podium.operators.models import score
 from podium.plans.features import encode_nationalities, entry_rows_of
 from podium.plans.quality import assess_versions
 from podium.sources.schemas import SOURCE_DDL, source_schema
-from podium.sources.store import TableStore
+from podium.sources.store import BUCKET_COLUMN, TableStore
 from podium.sources.tables import SourceTables
 
 RESULTS_KEY, RESULTS_VERSION = "resultId", ["loaded_at"]
@@ -61,21 +62,16 @@ def _checkpoint_path(store: TableStore, name: str) -> str:
     return f"{store.root}/_checkpoints/{name}"
 
 
-def _buckets(spark: SparkSession, buckets: int | None) -> int:
-    return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stream_latest_results(
     spark: SparkSession, feed_path: str, store: TableStore,
     files_per_batch: int | None = None, buckets: int | None = None,
 ) -> DataFrame:
     """Keep ``latest_results`` keyed by resultId as deliveries arrive; returns it."""
-    n = _buckets(spark, buckets)
     if not store.exists("latest_results"):
-        store.create_keyed("latest_results", SOURCE_DDL["results"])
+        store.create_keyed("latest_results", SOURCE_DDL["results"], buckets)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        store.upsert("latest_results", batch, RESULTS_KEY, RESULTS_VERSION, n)
+        store.upsert("latest_results", batch, RESULTS_KEY, RESULTS_VERSION)
 
     _run(read_feed(spark, feed_path, "results", files_per_batch), merge,
          _checkpoint_path(store, "latest_results"))
@@ -94,10 +90,9 @@ def stream_quarantine_results(
     One keyed table holds every entry's latest version and its verdict; the views
     ``clean_results`` and ``quarantined_results`` split it by verdict.
     """
-    n = _buckets(spark, buckets)
     races, drivers = t.races, t.drivers
     if not store.exists("result_verdicts"):
-        store.create_keyed("result_verdicts", VERDICT_DDL)
+        store.create_keyed("result_verdicts", VERDICT_DDL, buckets)
         verdicts = store.qualified("result_verdicts")
         spark.sql(
             f"CREATE OR REPLACE VIEW {store.qualified('clean_results')} AS "
@@ -112,7 +107,7 @@ def stream_quarantine_results(
     def assess(batch: DataFrame, _batch_id: int) -> None:
         latest = latest_per_key(batch, RESULTS_KEY, RESULTS_VERSION)
         store.upsert("result_verdicts", assess_versions(latest, races, drivers),
-                     RESULTS_KEY, RESULTS_VERSION, n)
+                     RESULTS_KEY, RESULTS_VERSION)
 
     _run(read_feed(spark, feed_path, "results", files_per_batch), assess,
          _checkpoint_path(store, "result_verdicts"))
@@ -124,14 +119,12 @@ def stream_win_rate_by_season(
     files_per_batch: int | None = None, buckets: int | None = None,
 ) -> DataFrame:
     """Entries, wins and win rate per season, corrected as revised versions arrive."""
-    n = _buckets(spark, buckets)
     slim = "resultId BIGINT, raceId BIGINT, positionOrder INT, loaded_at TIMESTAMP_NTZ, year INT"
     if not store.exists("season_latest"):
-        store.create_keyed("season_latest", slim, partition_column="year")
-    if not store.exists("season_win_rates"):
+        store.create_keyed("season_latest", slim, buckets)
         store.create_or_replace(
-            "season_win_rates", "entries BIGINT, wins BIGINT, win_rate DOUBLE, year INT",
-            partition_by=("year",),
+            "season_counts", f"year INT, entries BIGINT, wins BIGINT, {BUCKET_COLUMN} INT",
+            partition_by=(BUCKET_COLUMN,),
         )
     years = t.races.select("raceId", "year")
 
@@ -139,21 +132,21 @@ def stream_win_rate_by_season(
         rows = batch.select("resultId", "raceId", "positionOrder", "loaded_at").join(
             years, "raceId", "left"
         )
-        store.upsert("season_latest", rows, RESULTS_KEY, RESULTS_VERSION, n, partition_column="year")
-        touched = rows.where(F.col("year").isNotNull()).select("year").distinct()
-        latest = store.read("season_latest").join(touched, "year", "left_semi")
-        seasons = latest.groupBy("year").agg(
-            F.countDistinct("resultId").alias("entries"),
-            F.count_if(F.col("positionOrder") == 1).alias("wins"),
-        )
+        touched = store.upsert("season_latest", rows, RESULTS_KEY, RESULTS_VERSION)
+        latest = store.read("season_latest").where(F.col(BUCKET_COLUMN).isin(touched))
         store.replace_partitions(
-            "season_win_rates",
-            seasons.withColumn("win_rate", round_half_even(ratio(F.col("wins"), F.col("entries")))),
+            "season_counts",
+            latest.groupBy(BUCKET_COLUMN, "year").agg(
+                F.count(F.lit(1)).alias("entries"), F.count_if(F.col("positionOrder") == 1).alias("wins")
+            ),
         )
 
     _run(read_feed(spark, feed_path, "results", files_per_batch), update,
          _checkpoint_path(store, "season_win_rates"))
-    return store.read("season_win_rates").select("year", "entries", "wins", "win_rate")
+    seasons = store.read("season_counts").where(F.col("year").isNotNull()).groupBy("year").agg(
+        F.sum("entries").alias("entries"), F.sum("wins").alias("wins")
+    )
+    return seasons.withColumn("win_rate", round_half_even(ratio(F.col("wins"), F.col("entries"))))
 
 
 def stream_score_results(
@@ -163,13 +156,13 @@ def stream_score_results(
     """Score entries with a saved model as deliveries arrive; returns current scores."""
     from podium.plans.runs import load_run
 
-    n = _buckets(spark, buckets)
     model, codes, _model_name, run_id = load_run(spark, model_path)
     if not store.exists("stream_scores"):
         store.create_keyed(
             "stream_scores",
             "resultId BIGINT, raceId BIGINT, driverId BIGINT, predicted_proba DOUBLE, "
             "predicted_winner INT, run_id STRING, loaded_at TIMESTAMP_NTZ",
+            buckets,
         )
 
     def rescore(batch: DataFrame, _batch_id: int) -> None:
@@ -178,7 +171,7 @@ def stream_score_results(
         scores = score(model, features).select("resultId", "predicted_proba", "predicted_winner")
         versions = latest.select("resultId", "raceId", "driverId", "loaded_at")
         rows = versions.join(scores, "resultId", "left").withColumn("run_id", F.lit(run_id))
-        store.upsert("stream_scores", rows, RESULTS_KEY, RESULTS_VERSION, n)
+        store.upsert("stream_scores", rows, RESULTS_KEY, RESULTS_VERSION)
 
     _run(read_feed(spark, feed_path, "results", files_per_batch), rescore,
          _checkpoint_path(store, "stream_scores"))

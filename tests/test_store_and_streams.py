@@ -43,9 +43,9 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch, data_dir):
     outcomes = []
     for name, batches in (("forward", halves), ("backward", halves[::-1]), ("replayed", halves + halves)):
         store = TableStore(spark, f"{scratch}/{name}", database=f"store_test_{name}")
-        store.create_keyed("latest", SOURCE_DDL["results"])
+        store.create_keyed("latest", SOURCE_DDL["results"], buckets=4)
         for batch in batches:
-            store.upsert("latest", batch, "resultId", ["loaded_at"], buckets=4)
+            store.upsert("latest", batch, "resultId", ["loaded_at"])
         outcomes.append(_sorted(store.read_keyed("latest")))
     assert outcomes[0] == expected
     assert outcomes[1] == expected
