@@ -16,7 +16,9 @@ from podium.plans import (
     baselines,
     embeddings,
     features,
+    form,
     ingest,
+    monitoring,
     predictions,
     quality,
     runs,
@@ -94,6 +96,11 @@ def feature_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return baselines.feature_table_profile(t, features.race_features(t))
 
 
+def pre_race_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Starts, wins and points of each entry's driver and constructor before its race."""
+    return form.pre_race_form(_tables(spark, source_dir))
+
+
 # Baselines and class balance -------------------------------------------------------
 
 def pole_wins_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,6 +255,11 @@ def calibration_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return predictions.calibration_by_run(_tables(spark, source_dir))
 
 
+def calibrated_win_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chances of winning behind every run's stored scores, in the scores' order."""
+    return predictions.calibrated_win_probabilities(_tables(spark, source_dir))
+
+
 def metrics_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every run's stored predictions evaluated per race season."""
     return predictions.metrics_by_season(_tables(spark, source_dir))
@@ -388,6 +400,31 @@ def score_with_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.score_with_saved_model(t, run.model_path, store)
 
 
+def feature_reliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train and save a logistic-regression run, then measure what the saved model loses
+    on the run's test rows when one feature at a time is shuffled."""
+    store, models = workspace(spark, "reliance")
+    t = _tables(spark, source_dir)
+    data = runs.prepare(t)
+    run = runs.train_run(t, store, models, "LogisticRegression", runs.logistic_fitter(), runs.LOGISTIC_PARAMS, data)
+    return monitoring.feature_reliance(run.model_path, data.test)
+
+
+def model_drift_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranking and calibration of a saved model in new seasons and in its training ones."""
+    _, models = workspace(spark, "drift")
+    return monitoring.model_drift_by_season(_tables(spark, source_dir), models)
+
+
+def retrain_and_promote(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deploy a first model in a store, then, as a second run that finds it there, fit a
+    challenger and deploy the one that ranks the latest seasons better."""
+    store, models = workspace(spark, "promotion")
+    t = _tables(spark, source_dir)
+    monitoring.deploy_first_model(t, store, models)
+    return monitoring.retrain_and_promote(t, TableStore(spark, store.root, store.database), models)
+
+
 def embeddings_label_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """The recorded classifier run on the embeddings table."""
     store, models = workspace(spark, "embeddings")

@@ -30,10 +30,10 @@ def usable_vectors(embeddings: DataFrame, positive_label: int = 0) -> DataFrame:
     """Rows with a complete vector of the reference length, as ``vec_id, actual, vector``.
 
     The reference length is that of the first complete vector by vec_id; vectors that
-    are NULL, hold a NULL element or have another length are left out.
+    are NULL or empty, hold a NULL element or have another length are left out.
     """
     complete = embeddings.where(
-        F.col("embedding").isNotNull() & ~F.exists("embedding", lambda v: v.isNull())
+        (F.size("embedding") > 0) & ~F.exists("embedding", lambda v: v.isNull())
     )
     length = complete.agg(F.min_by(F.size("embedding"), "vec_id")).first()[0]
     return complete.where(F.size("embedding") == F.lit(length)).select(

@@ -26,6 +26,7 @@ from podium.operators.evaluate import (
     roc_auc,
     roc_curve,
 )
+from podium.operators.isotonic import isotonic_fit
 from podium.operators.joins import join_null_safe
 from podium.plans.features import LATEST_RESULTS_SQL, latest_results
 from podium.plans.metric_sql import binary_metrics_sql, roc_points_sql
@@ -74,6 +75,13 @@ def run_binary_metrics(t: SourceTables) -> DataFrame:
     )
 
 
+def calibrated_win_probabilities(t: SourceTables) -> DataFrame:
+    """Per run and stored score: rows, winners and the calibrated chance of winning, the
+    best fit to the outcomes that never decreases with the score."""
+    fitted = isotonic_fit(distinct_predictions(t.race_predictions), LABEL, SCORE, "run_id", "calibrated_proba")
+    return fitted.withColumnRenamed("positives", "winners")
+
+
 def run_confusion_matrix(t: SourceTables) -> DataFrame:
     """All four confusion cells of every stored run."""
     rows = distinct_predictions(t.race_predictions)
