@@ -47,17 +47,19 @@ def score_counts(
     score: str | Column,
     by: Sequence[str] = (),
     prediction: str | Column | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per (group, distinct score): ``pos``, ``neg`` and, with a prediction
-    column, the confusion cells ``tp, fp, fn, tn`` of those rows. Labels and
-    predictions other than 1 (NULL included) count as 0."""
+    column, the confusion cells ``tp, fp, fn, tn`` of those rows; of each ``carry`` column
+    the least value. Labels and predictions other than 1 (NULL included) count as 0."""
     lab = _as_label(label)
     score_col = F.col(score) if isinstance(score, str) else score
-    base = df.select(*by, score_col.cast("double").alias(SCORE), lab.alias("_lab"),
+    base = df.select(*by, *carry, score_col.cast("double").alias(SCORE), lab.alias("_lab"),
                      (_as_label(prediction) if prediction is not None else F.lit(0)).alias("_pred"))
     aggs = [
         F.sum("_lab").cast("long").alias("pos"),
         F.sum(1 - F.col("_lab")).cast("long").alias("neg"),
+        *[F.min(c).alias(c) for c in carry],
     ]
     if prediction is not None:
         aggs += [
@@ -79,10 +81,11 @@ def bucketed_score_counts(
     prediction: str | Column,
     score: str | Column,
     by: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The materialised, bucketed per-score table that ``binary_metrics`` and
     ``roc_curve`` start from; pass it as ``counts`` to both to compute it once."""
-    return _bucketed(score_counts(df, label, score, by, prediction))
+    return _bucketed(score_counts(df, label, score, by, prediction, carry))
 
 
 def _cumulated(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -91,11 +94,26 @@ def _cumulated(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _auc_twice_numerator() -> Column:
-    """Twice the AUC numerator, exactly: sum of neg x (2 x positives above + pos)."""
-    above = F.col("cum_pos") - F.col("pos")
-    term = F.col("neg").cast("decimal(38,0)") * (2 * above + F.col("pos")).cast("decimal(38,0)")
-    return F.sum(term)
+def _group_sums(
+    counts: DataFrame, by: Sequence[str], cells: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """Per group: ``pos``, ``neg`` and ``cells`` summed, and ``_auc2``, twice the AUC
+    numerator: the sum of neg x (2 x positives above + pos), exactly.
+
+    Positives above a score are counted within its bucket. Those of higher buckets count
+    for all negatives of a bucket alike, so they are added on the small per-bucket table.
+    """
+    big = "decimal(38,0)"
+    first = Window.unboundedPreceding
+    above = Window.partitionBy(*by, BUCKET).orderBy(F.col(SCORE).desc()).rowsBetween(first, -1)
+    term = F.col("neg").cast(big) * (2 * F.coalesce(F.sum("pos").over(above), F.lit(0)) + F.col("pos")).cast(big)
+    sums = [F.sum(c).alias(c) for c in ("pos", "neg", *cells)] + [F.min(c).alias(c) for c in carry]
+    per_bucket = counts.withColumn("_auc2", term).groupBy(*by, BUCKET).agg(*sums, F.sum("_auc2").alias("_auc2"))
+    higher = F.sum("pos").over(Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(first, -1))
+    outside = 2 * F.col("neg").cast(big) * F.coalesce(higher, F.lit(0)).cast(big)
+    return per_bucket.withColumn("_outside", outside).groupBy(*by).agg(
+        *sums, (F.sum("_auc2") + F.sum("_outside")).alias("_auc2")
+    )
 
 
 def _auc_expr(p: Column, n: Column, twice_numerator: Column) -> Column:
@@ -110,20 +128,20 @@ def binary_metrics(
     score: str | Column,
     by: Sequence[str] = (),
     counts: DataFrame | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Per group: rows, positives, tp, fp, fn, tn, accuracy, precision, recall, f1,
-    roc_auc. Unrounded; see the module notes for definitions."""
+    """Per group: the least value of each ``carry`` column, rows, positives, tp, fp, fn,
+    tn, accuracy, precision, recall, f1, roc_auc. Unrounded; see the module notes for
+    definitions."""
     by = list(by)
     if counts is None:
-        counts = bucketed_score_counts(df, label, prediction, score, by)
-    summed = _cumulated(counts, by).groupBy(*by).agg(
-        *[F.sum(c).alias(c) for c in ("pos", "neg", "tp", "fp", "fn", "tn")],
-        _auc_twice_numerator().alias("_auc2"),
-    )
+        counts = bucketed_score_counts(df, label, prediction, score, by, carry)
+    summed = _group_sums(counts, by, ("tp", "fp", "fn", "tn"), carry)
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     rows = F.col("pos") + F.col("neg")
     return summed.select(
         *by,
+        *carry,
         rows.cast("long").alias("rows"),
         F.col("pos").alias("positives"),
         tp, fp, fn, tn,
@@ -140,18 +158,7 @@ def roc_auc(
 ) -> DataFrame:
     """Per group: rows, positives and the exact roc_auc (NULL when a class is absent)."""
     by = list(by)
-    counts = _bucketed(score_counts(df, label, score, by))
-    summed = _cumulated(counts, by).groupBy(*by).agg(
-        F.sum("pos").alias("pos"),
-        F.sum("neg").alias("neg"),
-        _auc_twice_numerator().alias("_auc2"),
-    )
-    return summed.select(
-        *by,
-        (F.col("pos") + F.col("neg")).cast("long").alias("rows"),
-        F.col("pos").alias("positives"),
-        _auc_expr(F.col("pos"), F.col("neg"), F.col("_auc2")).alias("roc_auc"),
-    )
+    return _exact_auc_from_counts(_bucketed(score_counts(df, label, score, by)), by)
 
 
 def approx_roc_auc(
@@ -209,11 +216,7 @@ def approx_roc_auc(
 
 
 def _exact_auc_from_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    summed = _cumulated(counts, by).groupBy(*by).agg(
-        F.sum("pos").alias("pos"),
-        F.sum("neg").alias("neg"),
-        _auc_twice_numerator().alias("_auc2"),
-    )
+    summed = _group_sums(counts, by)
     return summed.select(
         *by,
         (F.col("pos") + F.col("neg")).cast("long").alias("rows"),

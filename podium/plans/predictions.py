@@ -60,19 +60,11 @@ def distinct_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.select(*PREDICTION_COLUMNS).distinct()
 
 
-def _model_of_run(predictions: DataFrame) -> DataFrame:
-    """Per run: the least model_name of its stored rows by code point (the same with or
-    without repeated rows, so callers pass the stored table and skip a distinct)."""
-    return predictions.groupBy("run_id").agg(F.min("model_name").alias("model_name"))
-
-
 def run_binary_metrics(t: SourceTables) -> DataFrame:
     """Accuracy, precision, recall, f1 and exact roc_auc of every stored run."""
     rows = distinct_predictions(t.race_predictions)
-    metrics = binary_metrics(rows, LABEL, PREDICTED, SCORE, by=["run_id"])
-    return metrics.join(_model_of_run(t.race_predictions), "run_id", "left").select(
-        "run_id", "model_name", "rows", "positives", *METRIC_NAMES
-    )
+    metrics = binary_metrics(rows, LABEL, PREDICTED, SCORE, by=["run_id"], carry=["model_name"])
+    return metrics.select("run_id", "model_name", "rows", "positives", *METRIC_NAMES)
 
 
 def calibrated_win_probabilities(t: SourceTables) -> DataFrame:
@@ -165,7 +157,7 @@ def roc_auc_by_constructor(t: SourceTables) -> DataFrame:
 
 def roc_auc_by_circuit(t: SourceTables) -> DataFrame:
     """Exact roc_auc per run and circuit, with the races behind each."""
-    rows = _with_race(t, "circuitId")
+    rows = checkpointed(_with_race(t, "circuitId").select("run_id", "circuitId", "raceId", LABEL, SCORE))
     auc = roc_auc(rows, LABEL, SCORE, by=["run_id", "circuitId"])
     races = rows.groupBy("run_id", "circuitId").agg(F.countDistinct("raceId").alias("races"))
     return join_null_safe(auc, races, ["run_id", "circuitId"], "left").select(
