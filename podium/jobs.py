@@ -23,6 +23,7 @@ from podium.plans import (
     quality,
     runs,
     splits,
+    tuning,
 )
 from podium.session import scratch_dir
 from podium.sources.store import TableStore
@@ -379,6 +380,12 @@ def train_random_forest_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.train_random_forest_run(_tables(spark, source_dir), store, models)
 
 
+def tune_forest_depth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Choose the forest's depth on validation rows, refit, and test it once."""
+    store, models = workspace(spark, "tune-rf")
+    return tuning.tune_forest_depth(_tables(spark, source_dir), store, models)
+
+
 def winner_model_deployment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full job: features, one split, both classifiers, recorded runs, verified tables."""
     store, models = workspace(spark, "deployment")
