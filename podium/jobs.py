@@ -4,6 +4,14 @@
 write tables, models or stream progress get a fresh workspace (a table store and a
 model folder) under the session's shared checkpoint folder, so runs never collide.
 Every job returns a lazy DataFrame; nothing is collected.
+
+Session settings change where jobs read and write:
+
+- ``podium.store``: folder of a lasting store (tables and models) that jobs write to
+  instead, and where they find what earlier runs left; ``podium.database`` names its
+  catalog database;
+- ``podium.model``: folder of a saved model for the scoring jobs, which otherwise train one;
+- ``podium.format``: ``csv`` reads ``<name>.csv`` with header lines (streams need Parquet).
 """
 
 from __future__ import annotations
@@ -26,22 +34,37 @@ from podium.plans import (
     tuning,
 )
 from podium.session import scratch_dir
+from podium.sources.csv_tables import CsvTables
 from podium.sources.store import TableStore
 from podium.sources.tables import SourceTables
 from podium.streaming import feeds
 
 
 def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
-    return SourceTables(spark, source_dir)
+    kind = spark.conf.get("podium.format", "parquet")
+    return {"parquet": SourceTables, "csv": CsvTables}[kind](spark, source_dir)
 
 
 def workspace(spark: SparkSession, purpose: str) -> tuple[TableStore, str]:
-    """A new table store (own catalog database) and model folder for one job run."""
+    """The session's lasting store and its model folder; without one, a new table store
+    (own catalog database) and model folder for this run."""
+    named = spark.conf.get("podium.store", None)
+    if named:
+        root, database = named.rstrip("/"), spark.conf.get("podium.database", "podium")
+        return TableStore(spark, f"{root}/tables", database, lasting=True), f"{root}/models"
     root = scratch_dir(spark, purpose)
     store = TableStore(spark, f"{root}/tables", database=f"podium_{uuid.uuid4().hex[:10]}")
     return store, f"{root}/models"
 
 
+def _saved_model(spark: SparkSession, t: SourceTables, store: TableStore, models: str) -> str:
+    """Folder of the session's saved model, or of a logistic-regression run trained now."""
+    named = spark.conf.get("podium.model", None)
+    if named:
+        return named
+    return runs.train_run(t, store, models, "LogisticRegression", runs.logistic_fitter(), runs.LOGISTIC_PARAMS).model_path
+
+
 # Feature build -------------------------------------------------------------------
 
 def build_race_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,12 +422,10 @@ def logistic_regression_full_fit(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def score_with_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train and save a logistic-regression run, then batch-score every feature row with
-    the saved model and dictionaries."""
+    """Batch-score every feature row with a saved model and its dictionaries."""
     store, models = workspace(spark, "score")
     t = _tables(spark, source_dir)
-    run = runs.train_run(t, store, models, "LogisticRegression", runs.logistic_fitter(), runs.LOGISTIC_PARAMS)
-    return runs.score_with_saved_model(t, run.model_path, store)
+    return runs.score_with_saved_model(t, _saved_model(spark, t, store, models), store)
 
 
 def feature_reliance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -424,12 +445,13 @@ def model_drift_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def retrain_and_promote(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deploy a first model in a store, then, as a second run that finds it there, fit a
-    challenger and deploy the one that ranks the latest seasons better."""
+    """Fit a challenger to the model deployed in the store and deploy the one that ranks the
+    latest seasons better. A store without a deployed model gets a first one before."""
     store, models = workspace(spark, "promotion")
     t = _tables(spark, source_dir)
-    monitoring.deploy_first_model(t, store, models)
-    return monitoring.retrain_and_promote(t, TableStore(spark, store.root, store.database), models)
+    if monitoring.deployed_model(store) is None:
+        monitoring.deploy_first_model(t, store, models)
+    return monitoring.retrain_and_promote(t, store, models)
 
 
 def embeddings_label_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -485,11 +507,11 @@ def stream_prediction_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_score_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train and save a logistic-regression run, then score the results feed with it."""
+    """Score the results feed with a saved model."""
     store, models = workspace(spark, "stream-score")
     t = _tables(spark, source_dir)
-    run = runs.train_run(t, store, models, "LogisticRegression", runs.logistic_fitter(), runs.LOGISTIC_PARAMS)
-    return feeds.stream_score_results(spark, _feed(source_dir, "results"), t, store, run.model_path)
+    model = _saved_model(spark, t, store, models)
+    return feeds.stream_score_results(spark, _feed(source_dir, "results"), t, store, model)
 
 
 JOBS = {

@@ -14,11 +14,14 @@ from podium.sources.tables import SourceTables
 def ingest_source_tables(t: SourceTables, store: TableStore) -> DataFrame:
     """Read every source with its declared schema, write a typed copy, report shapes.
 
-    A source whose stored columns or types differ fails before anything is written.
+    A source whose stored columns or types differ in any file fails before anything is
+    written.
     Text is copied as stored (``\\N`` stays two characters). Rerunning replaces the
     copies. Returns one row per table: name, rows, declared column count.
     """
     sources = {name: t.read(name) for name in SOURCE_TABLES}
+    for name in sources:
+        t.check_files(name)
     for name, df in sources.items():
         store.replace(name, df)
     report = None

@@ -83,3 +83,6 @@ class CsvTables(SourceTables):
 
     def read(self, name: str) -> DataFrame:
         return read_declared_csv(self.spark, self.path(name), SOURCE_DDL[name], name)
+
+    def check_files(self, name: str) -> None:
+        """Nothing to do ahead: reading compares the header of every file."""

@@ -1,7 +1,7 @@
 """A folder of Parquet tables registered in the session catalog.
 
-Every table lives at ``<root>/<name>`` and is registered as ``<database>.<name>`` so it
-can be read back by name. Three write patterns cover the jobs:
+Every table lives in a folder of its own below ``<root>`` and is registered as
+``<database>.<name>`` so it can be read back by name. Four write patterns cover the jobs:
 
 - ``replace``: create or replace a whole table from a DataFrame or an empty typed frame;
 - ``append``: add rows;
@@ -12,16 +12,22 @@ can be read back by name. Three write patterns cover the jobs:
   the buckets its keys fall in, keeping per key the row that ranks highest by a version
   column. Replaying a batch, or feeding batches in any order, gives the same table.
 
-Parquet has no transactions: a replace commits at job end through the output
-committer, and a failed job leaves the previous files in place.
+A replaced table moves to a new folder and its earlier files stay, so a store never
+deletes what it finds below its root, and readers of the earlier version can finish.
+
+A lasting store also keeps its tables' definitions below the root, so that a later session
+finds the tables even if it has another catalog.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +36,8 @@ from podium.operators.dedup import latest_per_key
 
 BUCKET_COLUMN = "_bucket"
 BUCKET_PROPERTY = "podium.buckets"
+#: What follows a table's name in its CREATE TABLE statement; the latest one counts.
+DEFINITION_DDL = "name STRING, definition STRING, kept_at TIMESTAMP_NTZ"
 
 # Inserts into catalog tables take the partition overwrite mode from the session, not
 # from a write option, so the store sets it around each insert; the lock keeps two
@@ -71,19 +79,42 @@ class TableStore:
     """Parquet tables under ``root``, registered in the catalog database ``database``.
 
     A database created here gets its location under ``root`` too, so a store writes
-    nothing outside its own folder.
+    nothing outside its own folder. Open a store as ``lasting`` in every session to find
+    the tables of earlier ones; one session at a time may write to it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "podium"):
+    def __init__(self, spark: SparkSession, root: str, database: str = "podium", lasting: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.lasting = lasting
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'"
         )
+        if lasting:
+            self._register_found_tables()
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _register_found_tables(self) -> None:
+        """Register the tables whose definitions earlier sessions kept below the root."""
+        try:
+            kept = self.spark.read.schema(DEFINITION_DDL).parquet(f"{self.root}/_definitions")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return  # a new store
+        found = kept.groupBy("name").agg(F.max_by("definition", "kept_at").alias("definition")).collect()
+        for table in found:
+            if not self.exists(table["name"]):
+                self.spark.sql(f"CREATE TABLE {self.qualified(table['name'])} {table['definition']}")
+                if "PARTITIONED BY" in table["definition"]:
+                    self.spark.sql(f"ALTER TABLE {self.qualified(table['name'])} RECOVER PARTITIONS")
+
+    def _keep_definition(self, name: str) -> None:
+        if self.lasting:
+            created = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").first()[0]
+            row = [(name, created[created.index("(") :], datetime.now(timezone.utc).replace(tzinfo=None))]
+            definition = self.spark.createDataFrame(row, DEFINITION_DDL).coalesce(1)
+            definition.write.mode("append").parquet(f"{self.root}/_definitions")
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -115,10 +146,12 @@ class TableStore:
         ``df`` must not read this table itself; use ``replace_partitions`` or cut the
         lineage first.
         """
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(name))
+        folder = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("overwrite").format("parquet").option("path", folder)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(name))
+        self._keep_definition(name)
 
     def _insert(self, name: str, df: DataFrame, overwrite: bool) -> None:
         table_schema = self.schema(name)
@@ -148,6 +181,7 @@ class TableStore:
         bucketed = T.StructType(list(schema.fields) + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
         self.create_or_replace(name, bucketed, partition_by=(BUCKET_COLUMN,))
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{BUCKET_PROPERTY}' = '{count}')")
+        self._keep_definition(name)
 
     def bucket_count(self, name: str) -> int:
         """The number of buckets a keyed table was created with."""

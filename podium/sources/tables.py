@@ -1,13 +1,18 @@
 """Readers for the source tables.
 
 ``SourceTables`` reads each table from a folder of Parquet tables with its declared
-schema. The file's own schema is compared with the declared one first (a footer read,
-no data scan), so a drifted source fails loudly instead of being silently cast.
+schema. The stored schema is compared with the declared one first (a footer read, no data
+scan), so a drifted source fails loudly instead of being silently cast. Spark takes that
+schema from one file; ``SourceTables.check_files`` compares all files of a table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium.sources.schemas import SOURCE_DDL, struct_of
@@ -37,6 +42,34 @@ def read_declared(spark: SparkSession, path: str, ddl: str, name: str) -> DataFr
     return spark.read.schema(declared).parquet(path)
 
 
+def file_shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Columns and types in the footer of each Parquet file named in column ``file``."""
+    from pyarrow import parquet
+    from pyarrow.fs import FileSystem
+
+    for rows in batches:
+        shapes = []
+        for uri in rows["file"]:
+            files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            with files.open_input_file(path) as source:
+                columns = parquet.ParquetFile(source).schema
+                shapes.append(", ".join(f"{c.path} {c.physical_type} {c.logical_type}" for c in columns))
+        yield rows.assign(shape=shapes)
+
+
+def check_equal_files(table: DataFrame, name: str) -> None:
+    """Raise SchemaMismatch unless all Parquet files behind ``table`` have the same columns
+    and types. Executors read the footers; the driver gets at most two of the shapes."""
+    spark, files = table.sparkSession, table.inputFiles()
+    if len(files) < 2:
+        return
+    listed = spark.createDataFrame([(f,) for f in files], "file STRING")
+    shapes = listed.repartition(min(len(files), 1000)).mapInPandas(file_shapes, "file STRING, shape STRING")
+    found = shapes.groupBy("shape").agg(F.min("file").alias("file")).take(2)
+    if len(found) > 1:
+        raise SchemaMismatch(f"{name}: files differ: " + "; ".join(f"{r.file} has {r['shape']}" for r in found))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -77,6 +110,10 @@ class SourceTables:
     def read(self, name: str) -> DataFrame:
         return read_declared(self.spark, self.path(name), SOURCE_DDL[name], name)
 
+    def check_files(self, name: str) -> None:
+        """Refuse a table of which any file differs from the declared schema."""
+        check_equal_files(self.read(name), name)
+
     @property
     def results(self) -> DataFrame:
         return self.read("results")
