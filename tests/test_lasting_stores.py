@@ -63,11 +63,13 @@ def test_saved_model_scores_in_batch_and_in_a_stream(spark, scratch, settings):
 def test_forest_run_is_recorded(spark, scratch):
     t = SourceTables(spark, _seasons(spark, f"{scratch}/in"))
     store = TableStore(spark, f"{scratch}/store", "forest_run_test")
-    rows = runs.train_random_forest_run(t, store, f"{scratch}/models").collect()
+    small = dict(runs.FOREST_PARAMS, n_estimators=20, max_depth=4)
+    rows = runs.train_random_forest_run(t, store, f"{scratch}/models", small).collect()
     assert sorted(r.actual_winner for r in rows) == [0] * 30 + [1] * 6
     assert all(r.model_name == "RandomForest" and r.predicted_winner == (r.predicted_proba > 0.5) for r in rows)
     run = store.read("runs").collect()
     assert [r.run_id for r in run] == [rows[0].run_id] and os.path.isdir(run[0].model_path)
+    assert store.read("run_params").where("name = 'n_estimators'").first()["value"] == "20"
     assert store.read("run_metrics").where("name = 'roc_auc'").first()["value"] == 1.0
 
 
