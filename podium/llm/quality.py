@@ -23,15 +23,24 @@ LEVEL = 3
 CHUNK_BYTES = 4096
 #: Share of a text's chunks that may lie outside the band of their length.
 MAX_BAD_CHUNKS = 0.25
-#: (texts up to so many bytes, lowest ratio, highest ratio). Very short texts carry the
-#: compressor's fixed overhead, so they have no lower limit.
+#: (texts up to so many bytes, lowest ratio, lowest ratio of ASCII texts, highest ratio).
+#: Lower limits lie between encoded text (base64 reaches 1.28 at 1 KB and 1.36 at any
+#: length) and the densest prose. From 2 KB on that is prose in any script (Chinese: about
+#: 1.5 at 4 KB). Shorter Chinese compresses no better than base64, so only texts in ASCII,
+#: as encoded ones are, get the close limit there. Very short texts carry the compressor's
+#: fixed overhead and have no lower limit.
 BANDS = (
-    (256, 0.0, 2.5),
-    (1024, 1.05, 2.6),
-    (4096, 1.15, 2.8),
-    (16384, 1.2, 3.0),
-    (float("inf"), 1.2, 3.5),
+    (256, 0.0, 0.0, 2.5),
+    (512, 1.05, 1.15, 2.6),
+    (768, 1.05, 1.26, 2.6),
+    (1024, 1.05, 1.29, 2.6),
+    (2048, 1.15, 1.34, 2.8),
+    (4096, 1.36, 1.36, 2.8),
+    (16384, 1.42, 1.42, 3.0),
+    (float("inf"), 1.42, 1.42, 3.5),
 )
+#: Bytes a character up to which a text counts as ASCII; French and German stay below it.
+ASCII_BYTES = 1.1
 
 MEASURES = {
     "n_words": "long",
@@ -46,10 +55,10 @@ MEASURES = {
 }
 
 
-def in_band(size: int, ratio: float) -> bool:
+def in_band(size: int, ratio: float, is_ascii: bool = False) -> bool:
     """Whether ``ratio`` lies inside the band for texts of ``size`` bytes."""
-    low, high = next((low, high) for most, low, high in BANDS if size <= most)
-    return low <= ratio <= high
+    low, ascii_low, high = next(limits for most, *limits in BANDS if size <= most)
+    return (ascii_low if is_ascii else low) <= ratio <= high
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -88,7 +97,8 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
         chunks = (raw[i : i + CHUNK_BYTES] for i in whole)
         outside = sum(not in_band(CHUNK_BYTES, CHUNK_BYTES / len(compressor.compress(c))) for c in chunks)
         bad = outside / len(whole)
-    kept = not base_failed and in_band(len(raw), ratio) and bad <= MAX_BAD_CHUNKS
+    is_ascii = len(raw) <= ASCII_BYTES * len(text)
+    kept = not base_failed and in_band(len(raw), ratio, is_ascii) and bad <= MAX_BAD_CHUNKS
     symbols = sum(text.count(c) for c in SYMBOLS)
     return n, len(text) - blanks, symbols, doubles, repeats, ratio, bad, base_failed, kept
 

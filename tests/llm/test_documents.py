@@ -113,10 +113,14 @@ def test_compression_bands_reject_repeats_and_noise(spark):
     prose = " ".join(rng.choices(vocabulary, k=900))
     noise = " ".join("".join(rng.choices([chr(c) for c in range(0x100, 0x2000)], k=40)) for _ in range(60))
     listed = " ".join(f"item number {i} of the list" for i in range(900))
-    got = quality.judge_quality(spark.createDataFrame([(1, prose), (2, noise), (3, listed)], "id INT, text STRING"))
+    # Lines of random letters as base64 has them, made up for the test.
+    encoded = ["\n".join("".join(rng.choices(letters, k=width)) for _ in range(n)) for n, width in ((53, 19), (54, 76), (800, 76))]
+    rows = list(enumerate([prose, noise, listed, *encoded], 1))
+    got = quality.judge_quality(spark.createDataFrame(rows, "id INT, text STRING"))
     assert len(letters) == 64
     verdicts = {r.id: (r.quality_rules.base_failed, r.quality_rules.kept) for r in got.collect()}
     assert verdicts[1] == (False, True) and verdicts[3][1] is False
+    assert all(verdicts[i] == (False, False) for i in (2, 4, 5, 6))
 
 
 def test_mix_reaches_its_targets(docs, texts):
