@@ -48,7 +48,8 @@ _BOILERPLATE_TAGS = set(
     "head nav footer aside form button select datalist dialog menu svg math canvas audio video "
     "object map".split()
 )
-#: Words that mark boilerplate as the first or last part of a class name or an id.
+#: Words that mark boilerplate as the first or last part of a class name or an id; inside
+#: an article only as the whole label or in a compound of the words below.
 _BOILERPLATE_NAMES = set(
     "ad ads adbox advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs "
     "byline comment comments consent cookie cookies disqus disclaimer footer form gdpr header login "
@@ -57,6 +58,14 @@ _BOILERPLATE_NAMES = set(
     "sharing sidebar signup skip social sponsor sponsored subscribe subscription tags teaser "
     "toolbar widget widgets".split()
 )
+#: Words that may surround those in a label such as "comment-list" or "post-tags". With any
+#: other word, as in "search-algorithms", a label inside an article is a title, not a mark.
+_OWNER_WORDS = set("article bottom entry in inline left page post right site sticky top".split())
+_PART_WORDS = set(
+    "area articles banner bar block body box button buttons consent container content footer form "
+    "header icons inner item items label links list menu nav notice panel popup post posts section "
+    "sidebar signup slot stories thread toolbar unit widget wrap wrapper x".split()
+)
 _BOILERPLATE_ROLES = set(
     "navigation banner contentinfo complementary search dialog alert alertdialog menu menubar "
     "toolbar form".split()
@@ -73,6 +82,15 @@ class Line:
     inside: bool = False
 
 
+def _is_plain_mark(parts: list[str]) -> bool:
+    """Whether a label is a boilerplate word alone or with words for its owner and parts."""
+    first = next((i for i, p in enumerate(parts) if p not in _OWNER_WORDS), len(parts))
+    marks = parts[first:]
+    if first and marks == ["header"]:  # "entry-header" holds the article's title
+        return False
+    return bool(marks) and marks[0] in _BOILERPLATE_NAMES and _PART_WORDS.issuperset(marks[1:])
+
+
 def _is_boilerplate(name: str, attrs: str, inside: bool) -> bool:
     if name in _BOILERPLATE_TAGS or (name == "header" and not inside):
         return True
@@ -85,13 +103,18 @@ def _is_boilerplate(name: str, attrs: str, inside: bool) -> bool:
         return True
     if re.search(r"display\s*:\s*none", values.get("style", ""), re.I):
         return True
-    for label in f"{values.get('class', '')} {values.get('id', '')}".split():
+    labels = [(label, False) for label in values.get("class", "").split()]
+    if name not in _HEADINGS:  # a heading's id repeats its title
+        labels += [(label, True) for label in values.get("id", "").split()]
+    for label, is_id in labels:
         parts = [p for p in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", label).lower()) if p]
         if not parts or _NEGATIONS & set(parts):
             continue
-        # An article may carry labels such as "post-comments"; only a plain one marks it.
-        ends = {parts[0], parts[-1]} if name not in ("article", "main") else set(parts[:1])
-        if ends & _BOILERPLATE_NAMES:
+        # Articles carry labels such as "tag-search", and sections ids made from their titles.
+        if inside or name in ("article", "main") or (is_id and name == "section"):
+            if _is_plain_mark(parts):
+                return True
+        elif {parts[0], parts[-1]} & _BOILERPLATE_NAMES:
             return True
     return False
 

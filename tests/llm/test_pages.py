@@ -21,6 +21,22 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("label", ["search-algorithms", "form-validation", "social-history", "search-advertising", "entry-header"])
+def test_titles_in_labels_are_no_boilerplate(label):
+    for page in (
+        f"<article><section id='{label}'><h2 id='{label}'>Title</h2><p>Text</section>",
+        f"<main><div class='{label}'><h2 id='search'>Title</h2><p>Text</div></main>",
+        f"<article id='{label}'><h2>Title</h2><p>Text</article>",
+        f"<body><section id='{label}'><h2 id='{label}'>Title</h2><p>Text</section>",
+    ):
+        assert main_text(page) == "Title\n\nText"
+
+
+@pytest.mark.parametrize("label", ["ad", "comments", "comment-list", "share-buttons", "post-tags", "relatedPosts", "in-article-ad", "ad-300x250"])
+def test_marks_inside_an_article_are_dropped(label):
+    assert main_text(f"<article><p>Text<div class='{label}'>x</div><div id='{label}'>y</div></article>") == "Text"
+
+
 def test_runs_lie_between_surge_and_dive():
     assert text_runs([0, 5, 0, 90, 0, 0, 0, 4, 0], surge=80) == [(1, 4)]
 
