@@ -4,7 +4,8 @@ A page is reduced to lines, one per block element, with markup, scripts, styles
 marked boilerplate (menus, headers, footers, sidebars, notices, adverts, forms, reader
 comments) removed. Each line weighs the characters of its text outside links. The sums
 of these weights over a sliding window of lines surge where an article begins and dive
-to zero where it ends; the text between the two points is kept whole.
+to zero where it ends; the text between the two points is kept whole. Boilerplate removed
+from the middle of a container does not end the text around it.
 
 Inside an ``article`` or ``main`` element any text is a surge, so short paragraphs and
 titles stay. On pages without one, a surge needs ``SURGE_CHARS`` characters; if no place
@@ -40,6 +41,7 @@ _BLOCKS = set(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre "
     "section summary table tbody tfoot thead tr ul".split()
 )
+_CONTAINERS = set("article blockquote body center div main section td th".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _SPACES = {"br", "td", "th"}
 _HEAD_ONLY = set("html head meta link base title script style noscript template".split())
@@ -75,11 +77,14 @@ _NEGATIONS = {"no", "has", "with", "without", "non"}
 
 @dataclass
 class Line:
-    """Text of one block; ``weight`` counts its characters outside links."""
+    """Text of one block; ``weight`` counts its characters outside links. The container
+    around it ends before line ``reach``. A ``gap`` stands for removed boilerplate."""
 
     text: str = ""
     weight: int = 0
     inside: bool = False
+    reach: int = 0
+    gap: bool = False
 
 
 def _is_plain_mark(parts: list[str]) -> bool:
@@ -121,11 +126,13 @@ def _is_boilerplate(name: str, attrs: str, inside: bool) -> bool:
 
 def page_lines(page: str) -> list[Line]:
     """Lines of a page in order. Marked boilerplate outside an article leaves a gap of
-    ``WINDOW_LINES`` empty lines."""
+    ``WINDOW_LINES`` empty lines; they count as a ``gap`` unless it was a footer."""
     lines: list[Line] = []
     open_tags: list[str] = []
     skip_from = None  # depth of the outermost boilerplate element that is open
     mains = links = 0
+    homes = [(-1, 0)]  # depth and number of each open container; 0 is the page
+    ends: list[int | None] = [None]  # line at which each container ended
     pieces: list[str] = []
     weight = 0
 
@@ -133,7 +140,7 @@ def page_lines(page: str) -> list[Line]:
         nonlocal weight
         text = " ".join("".join(pieces).split())
         if text:
-            lines.append(Line(text, min(weight, len(text)), mains > 0))
+            lines.append(Line(text, min(weight, len(text)), mains > 0, reach=homes[-1][1]))
         pieces.clear()
         weight = 0
 
@@ -143,6 +150,8 @@ def page_lines(page: str) -> list[Line]:
             mains -= gone in ("article", "main")
             links -= gone == "a"
         del open_tags[depth:]
+        while homes[-1][0] >= depth:
+            ends[homes.pop()[1]] = len(lines)
         if skip_from is not None and depth <= skip_from:
             skip_from = None
 
@@ -187,32 +196,57 @@ def page_lines(page: str) -> list[Line]:
         if skip_from is None and _is_boilerplate(name, tag["attrs"], mains > 0):
             skip_from = len(open_tags)
             if not mains:
-                lines.extend(Line() for _ in range(WINDOW_LINES))
+                gap = "footer" not in f"{name} {tag['attrs']}".lower()
+                lines.extend(Line(gap=gap) for _ in range(WINDOW_LINES))
+        if name in _CONTAINERS:
+            homes.append((len(open_tags), len(ends)))
+            ends.append(None)
         open_tags.append(name)
         mains += name in ("article", "main")
         links += name == "a"
     add(page[at:])
     flush()
+    for line in lines:
+        end = ends[line.reach]
+        line.reach = len(lines) if end is None else end
     return lines
 
 
-def text_runs(weights: list[int], surge: int, window: int = WINDOW_LINES) -> list[tuple[int, int]]:
+def text_runs(weights: list[int], surge: int, window: int = WINDOW_LINES,
+              lines: list[Line] | None = None) -> list[tuple[int, int]]:
     """(start, end) of each run of lines between a surge and a dive.
 
     A run starts at a weighted line whose window sums to ``surge`` or more and ends
-    before the first window that sums to zero.
+    before the first window that sums to zero. With ``lines``, gaps do not count as lines
+    of that window as long as a container of the run's text goes on behind them.
     """
     sums, total = [0] * len(weights), 0
     for i in range(len(weights) - 1, -1, -1):
         total += weights[i] - (weights[i + window] if i + window < len(weights) else 0)
         sums[i] = total
-    runs, start = [], None
+    solid = [len(weights)] * (len(weights) + 1)  # first line from here on that is no gap
+    for i in range(len(weights) - 1, -1, -1):
+        solid[i] = solid[i + 1] if lines and lines[i].gap else i
+
+    def goes_on(at: int) -> bool:
+        for _ in range(window):
+            at = solid[at]
+            if at >= reach:
+                return False
+            if weights[at]:
+                return True
+            at += 1
+        return False
+
+    runs, start, reach = [], None, 0
     for i, total in enumerate(sums):
         if start is None and weights[i] and total >= surge:
-            start = i
-        elif start is not None and total == 0:
+            start, reach = i, 0
+        elif start is not None and total == 0 and not goes_on(i):
             runs.append((start, i))
             start = None
+        if start is not None and weights[i] and lines:
+            reach = max(reach, lines[i].reach)
     return runs if start is None else [*runs, (start, len(weights))]
 
 
@@ -231,9 +265,9 @@ def main_text(page: str | None) -> str:
         runs = text_runs(weights, surge=1)
     else:
         weights = [line.weight for line in lines]
-        runs = text_runs(weights, SURGE_CHARS)
+        runs = text_runs(weights, SURGE_CHARS, lines=lines)
         if not runs:
-            runs = sorted(text_runs(weights, 1), key=lambda r: -sum(weights[slice(*r)]))[:1]
+            runs = sorted(text_runs(weights, 1, lines=lines), key=lambda r: -sum(weights[slice(*r)]))[:1]
     return "\n\n".join(line.text for run in runs for line in lines[slice(*run)] if line.text)
 
 

@@ -37,6 +37,16 @@ def test_marks_inside_an_article_are_dropped(label):
     assert main_text(f"<article><p>Text<div class='{label}'>x</div><div id='{label}'>y</div></article>") == "Text"
 
 
+def test_text_goes_on_after_an_advert_in_its_container():
+    ad = "<div class='ad'>Buy</div>"
+    for page in (
+        f"<div class='menu'>m</div><div><p>{PARAGRAPH}</p>{ad}{ad}<p>End.</p></div>{ad}<div>Imprint</div>",
+        f"<div><h2>{PARAGRAPH}</h2><div>{ad}</div><div><p>End.</p></div></div><div class='footer'>f</div><p>Imprint",
+        f"<body><p>{PARAGRAPH}{ad}<p>End.<footer>f</footer><p>Imprint",
+    ):
+        assert main_text(page) == f"{PARAGRAPH}\n\nEnd."
+
+
 def test_runs_lie_between_surge_and_dive():
     assert text_runs([0, 5, 0, 90, 0, 0, 0, 4, 0], surge=80) == [(1, 4)]
 
