@@ -41,6 +41,8 @@ NOTICES = {
 }
 #: One edit (a letter added, dropped or changed) is allowed for so many letters.
 LETTERS_PER_EDIT = 10
+#: Short words that tell one license from another; edits may only lie in the rest of a notice.
+EXACT_WORDS = {"mit", "bsd", "2"}
 
 _TO_WORDS = bytes(
     c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)
@@ -53,17 +55,29 @@ def normal_words(text: str | None) -> bytes:
     return b" ".join(raw.lower().translate(_TO_WORDS).split())
 
 
+def exact_forms(notice: str) -> list[set[str]]:
+    """For each of a notice's ``EXACT_WORDS``, the words that show it unharmed: itself, or
+    itself written together with its neighbours."""
+    words = ["", *notice.split(), ""]
+    return [
+        {w, before + w, w + after, before + w + after}
+        for before, w, after in zip(words, words[1:], words[2:]) if w in EXACT_WORDS
+    ]
+
+
 class NoticeFinder:
     """Finds phrases and notices in texts."""
 
     def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES):
         self.phrases = [(f" {p} ".encode(), label) for p, label in phrases.items()]
         self.patterns = []
+        self.forms = []
         seeds: dict[str, list[tuple[int, int]]] = {}
         for number, (notice, label) in enumerate(notices.items()):
             edits = len(notice) // LETTERS_PER_EDIT
             pattern = regex.compile(rf"(?b)(?<=\ )(?:{regex.escape(notice)}){{e<={edits}}}(?=\ )")
             self.patterns.append((notice, label, edits, pattern))
+            self.forms.append(exact_forms(notice))
             cuts = [len(notice) * i // (edits + 1) for i in range(edits + 2)]
             for low, high in zip(cuts, cuts[1:]):
                 seeds.setdefault(notice[low:high], []).append((number, low))
@@ -103,6 +117,8 @@ class NoticeFinder:
             _, label, _, pattern = self.patterns[number]
             for low, high in spans:
                 for hit in pattern.finditer(text, low, min(high + 1, len(text))):
+                    if not all(forms & set(hit.group().split()) for forms in self.forms[number]):
+                        continue
                     found.append((text.count(" ", 0, hit.start()) - 1, text.count(" ", 0, hit.end()), label, sum(hit.fuzzy_counts)))
         return [dict(zip(("start", "end", "label", "edits"), x)) for x in sorted(set(found))]
 

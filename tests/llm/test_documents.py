@@ -156,6 +156,15 @@ def test_license_phrases_and_misspelt_notices(spark):
     assert rows[4].labels == [] and rows[4].score == 0
 
 
+def test_license_names_must_be_exact():
+    finder = licenses.NoticeFinder()
+    labels = {t: finder.report(t)["labels"] for t in (
+        "under the mpl license", "under the isc license", "under the mitre license", "apache license version 1",
+        "undr the mit licence", "under thebsd license", "apache licence version 2.0",
+    )}
+    assert list(labels.values()) == [[], [], [], [], ["mit"], ["bsd"], ["apache-2"]]
+
+
 def _speech(rng, syllables, n):
     return " ".join("".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(n))
 
