@@ -19,25 +19,40 @@ from podium.llm import crf
 #: Most labelled texts that a model is fitted on, and the longest of them.
 SAMPLE_TEXTS = 1000
 SAMPLE_CHARS = 20_000
+#: Texts of each label that a sample holds at least, where there are so many.
+LABEL_TEXTS = 50
 UNKNOWN = "und"
 
 
-def labelled_sample(docs: DataFrame, key: Column, texts: int = SAMPLE_TEXTS) -> DataFrame:
-    """About ``texts`` rows of ``docs``, chosen by a hash of ``key``; all when fewer."""
-    rows = docs.count()
-    part = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) / 1_000_000
-    return docs if rows <= texts else docs.where(part < texts / rows).limit(2 * texts)
+def labelled_sample(docs: DataFrame, key: Column, label: Column, texts: int = SAMPLE_TEXTS,
+                    least: int = LABEL_TEXTS) -> DataFrame:
+    """About ``texts`` rows of ``docs``, chosen by a hash of ``key``; all when fewer.
+
+    Rare values of ``label`` are drawn more densely, to about ``least`` rows each (all when
+    fewer; with many values an equal part of ``texts``), so that none goes missing. Column
+    ``_weight`` holds how many rows of ``docs`` each row stands for.
+    """
+    part = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(10**12)) / 10**12
+    sizes = docs.groupBy(label.alias("label")).agg(F.count(F.lit(1)).alias("rows"), F.min(part).alias("first")).collect()
+    rows = sum(r.rows for r in sizes)
+    if rows <= texts:
+        return docs.withColumn("_weight", F.lit(1.0))
+    least = min(least, texts // len(sizes))
+    shares = [(r.label, min(1.0, max(texts / rows, least / r.rows, r.first))) for r in sizes]
+    share = F.create_map(*[F.lit(x) for pair in shares for x in pair])[label]
+    # Distinct keys give at most about 2 x texts rows; only repeated ones reach the limit.
+    return docs.where(part <= share).withColumn("_weight", 1 / share).limit(3 * texts)
 
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                   texts: int = SAMPLE_TEXTS) -> crf.ChainModel:
     """Learn from labelled texts: a sample of at most about ``texts`` rows whose text has
-    at most ``SAMPLE_CHARS`` characters. Rows with a NULL language are not used."""
-    known = docs.where(F.col(lang).isNotNull())
-    sample = labelled_sample(known.select(key, text, lang), F.col(key), texts)
+    at most ``SAMPLE_CHARS`` characters, with rare languages drawn more densely. Rows with
+    a NULL language are not used."""
+    known = docs.where(F.col(lang).isNotNull() & (F.length(text) <= SAMPLE_CHARS))
+    sample = labelled_sample(known.select(key, text, lang), F.col(key), F.col(lang), texts)
     rows = (
-        sample.where(F.length(text) <= SAMPLE_CHARS)
-        .select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+        sample.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
         .toPandas()
         .sort_values(["lang", "text"])
     )

@@ -24,6 +24,8 @@ from podium.llm.language import labelled_sample
 #: Most labelled texts that a model is fitted on, and the longest of them.
 SAMPLE_TEXTS = 5000
 SAMPLE_CHARS = 20_000
+#: Toxic (and clean) texts that the sample holds at least, where there are so many.
+LABEL_TEXTS = 500
 #: Evidence (G statistic) from which a word counts as toxic in toxic documents.
 MIN_EVIDENCE = 20.0
 SPAN_PROBABILITY = 0.5
@@ -58,14 +60,14 @@ def toxic_kinds(words: crf.Words, toxic: np.ndarray) -> np.ndarray:
     return (evidence >= MIN_EVIDENCE) & (bad > seen * (1 + share) / 2)
 
 
-def _curve(amount: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on one never-decreasing input, by Newton's method."""
+def _curve(amount: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Weighted logistic regression on one never-decreasing input, by Newton's method."""
     x = np.stack([np.ones(len(amount)), np.minimum(amount, 3.0)], 1)
     beta = np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ beta))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        beta += np.linalg.solve(hessian, x.T @ (toxic - p) - 1e-3 * beta)
+        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        beta += np.linalg.solve(hessian, x.T @ (weight * (toxic - p)) - 1e-3 * beta)
     return float(beta[0]), max(0.0, float(beta[1]))
 
 
@@ -97,19 +99,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     """Learn from ``labels`` (``key``, ``toxic`` 0 or 1) joined to ``docs``.
 
     At most about ``texts`` labelled rows are used, with texts of at most
-    ``SAMPLE_CHARS`` characters; rows with a NULL label are left out. Without both
+    ``SAMPLE_CHARS`` characters; rows with a NULL label are left out. A rare class is drawn
+    more densely, and weights give the curve the shares of all labels again. Without both
     classes every score is the share of toxic labels (0 without labels).
     """
     known = labels.where(F.col(toxic).isNotNull()).select(F.col(key).alias("_key"), F.col(toxic).alias("_toxic"))
-    sample = F.broadcast(labelled_sample(known, F.col("_key"), texts))  # at most 2 x texts small rows
+    sample = F.broadcast(labelled_sample(known, F.col("_key"), F.col("_toxic") > 0, texts, LABEL_TEXTS))  # few small rows
     rows = (
         docs.where(F.length(text) <= SAMPLE_CHARS)
         .join(sample, F.col(key) == F.col("_key"))
-        .select(F.col(text).alias("text"), (F.col("_toxic") > 0).alias("toxic"))
+        .select(F.col(text).alias("text"), (F.col("_toxic") > 0).alias("toxic"), "_weight")
         .toPandas()
         .sort_values(["text", "toxic"])
     )
-    marked = rows["toxic"].to_numpy(bool)
+    marked, weight = rows["toxic"].to_numpy(bool), rows["_weight"].to_numpy(float)
     empty = crf.ChainModel(["clean", "toxic"], np.zeros((1 << crf.FEATURE_BITS, 2)), np.zeros((2, 2)))
     if len(set(marked)) < 2:
         return ToxicityModel(empty, 20.0 if marked.any() else -20.0, 0.0)
@@ -118,7 +121,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     word_labels = toxic_kinds(words, marked)[words.kind] & marked[words.text]
     field = crf.fit(raw, word_labels, ["clean", "toxic"], words)
     amount, _ = _amounts(field, rows["text"], spans=False)
-    return ToxicityModel(field, *_curve(amount, marked))
+    return ToxicityModel(field, *_curve(amount, marked, weight / weight.min()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:

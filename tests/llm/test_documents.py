@@ -180,6 +180,26 @@ def test_languages_are_learned(spark):
     assert all(r.language.lang == r.want and 0 <= r.language.score <= 1 for r in found.collect())
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    rng = random.Random(7)
+    tongues = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ein", "üb", "ter"], "cc": ["qua", "xi", "zy", "vo"]}
+    rows = [(i, _speech(rng, tongues[x], 20), x) for i in range(4000) for x in ["cc" if i % 1000 == 7 else ("aa", "bb")[i % 2]]]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING"), texts=100)
+    new = spark.createDataFrame([(x, _speech(rng, tongues[x], 30)) for x in tongues for _ in range(5)], "want STRING, text STRING")
+    assert all(r.language.lang == r.want for r in language.detect_language(new, model).collect())
+
+
+def test_rare_toxic_labels_are_learned_from_a_sample(spark):
+    rng = random.Random(8)
+    # "zork" stands for an insult; it is made up for the test.
+    rows = [(i, _speech(rng, ["la", "le", "lo", "mi"], 20) + (" zork" if i % 400 == 7 else ""), int(i % 400 == 7)) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, toxic INT")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), texts=200)
+    scores = [(r.toxic, r.toxicity.score) for r in toxicity.score_toxicity(docs, model).collect()]
+    assert all((score > 0.5) == bool(toxic) for toxic, score in scores)
+    assert sum(score for _, score in scores) == pytest.approx(20, rel=0.3)  # as many as are toxic
+
+
 def test_toxic_words_are_learned_and_located(spark):
     rng = random.Random(4)
     calm = ["la", "le", "lo", "mi"]
