@@ -65,6 +65,16 @@ def exact_forms(notice: str) -> list[set[str]]:
     ]
 
 
+def all_matches(pattern: regex.Pattern, text: str, low: int, high: int) -> Iterator[regex.Match]:
+    """The best match between two places, then those in front of it and behind it."""
+    parts = [(low, high)]
+    while parts:
+        low, high = parts.pop()
+        if hit := pattern.search(text, low, high):
+            yield hit
+            parts += [(low, hit.start()), (hit.end(), high)]
+
+
 class NoticeFinder:
     """Finds phrases and notices in texts."""
 
@@ -116,7 +126,7 @@ class NoticeFinder:
         for number, spans in windows.items():
             _, label, _, pattern = self.patterns[number]
             for low, high in spans:
-                for hit in pattern.finditer(text, low, min(high + 1, len(text))):
+                for hit in all_matches(pattern, text, low, min(high + 1, len(text))):
                     if not all(forms & set(hit.group().split()) for forms in self.forms[number]):
                         continue
                     found.append((text.count(" ", 0, hit.start()) - 1, text.count(" ", 0, hit.end()), label, sum(hit.fuzzy_counts)))

@@ -165,6 +165,11 @@ def test_license_names_must_be_exact():
     assert list(labels.values()) == [[], [], [], [], ["mit"], ["bsd"], ["apache-2"]]
 
 
+def test_misspelt_notice_before_a_correct_one_is_found():
+    spans = licenses.NoticeFinder().report("gnu generl public license gnu general public license")["spans"]
+    assert [(s["start"], s["end"], s["edits"]) for s in spans if s["label"] == "gpl"] == [(0, 4, 1), (4, 8, 0)]
+
+
 def _speech(rng, syllables, n):
     return " ".join("".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(n))
 
