@@ -12,6 +12,9 @@ Each module holds one operator on DataFrames; ``jobs`` applies them to whole tab
 - ``licenses``      license notices, exact and with typing errors
 - ``line_dedup``    lines repeated across documents (levelled sorted runs)
 - ``quality``       quality rules (compression bands)
+- ``packing``       training sequences of one length (Karmarkar-Karp differencing)
+- ``vector_codes``  short codes for vectors (Lloyd's algorithm with resident members)
+- ``source_divergence``  how sources differ in their words (frequent-pattern tree)
 
 ``text``, ``components`` and ``crf`` are shared helpers.
 """

@@ -1,16 +1,22 @@
 """Runnable jobs of the training-data operators, each ``(spark, source_dir)``.
 
-Every job reads whole tables (``documents``, ``pages``, ``benchmark``, ``labels``) from
-``source_dir`` and returns one row per document or page, with short digests in place of
-long texts.
+Every job reads whole tables (``documents``, ``pages``, ``benchmark``, ``labels``,
+``embeddings``) from ``source_dir``. Most return one row per document, page or vector, with
+short digests in place of long texts.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontaminate, html_text, language, licenses, line_dedup, mixing, quality, simhash, toxicity, warc
+from podium.llm import (
+    decontaminate, html_text, language, licenses, line_dedup, mixing, packing, quality, simhash, source_divergence, toxicity,
+    vector_codes, warc,
+)
 
 TOXIC_SCORE = 0.3
 
@@ -105,3 +111,24 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return quality.judge_quality(docs).select("doc_id", "quality_rules.*")
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document packed into training sequences, one row per piece."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(_table(spark, source_dir, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Short code of every usable vector, from codebooks fitted on all of them."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = vector_codes.with_group_error(vector_codes.encode_vectors(vectors, books).drop("embedding"), out="label_error")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.select("vec_id", "vector_code.*", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the sources of each language differ, and by which words."""
+    return source_divergence.audit_divergence(_table(spark, source_dir, "documents"))
