@@ -30,7 +30,7 @@ ROUNDS = 2
 #: Owners that share the members of one entry, so that a popular entry is no bottleneck.
 SALTS = 16
 #: Bytes of parts that a task gathers before it sends them on.
-BLOCK_BYTES = 64_000_000
+BLOCK_BYTES = 8_000_000
 _BLOCKS = "position long, entry long, salt long, moved boolean, width long, parts binary"
 _OWNER = ["position", "entry", "salt"]
 
