@@ -29,6 +29,8 @@ from podium.plans import (
     monitoring,
     predictions,
     quality,
+    race_chances,
+    ratings,
     runs,
     splits,
     tuning,
@@ -37,7 +39,7 @@ from podium.session import scratch_dir
 from podium.sources.csv_tables import CsvTables
 from podium.sources.store import TableStore
 from podium.sources.tables import SourceTables
-from podium.streaming import feeds
+from podium.streaming import feeds, streaks
 
 
 def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -172,6 +174,16 @@ def qualifying_coverage_by_season(spark: SparkSession, source_dir: str) -> DataF
     return baselines.qualifying_coverage_by_season(_tables(spark, source_dir))
 
 
+def driver_strengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strength of every driver from whole finishing orders."""
+    return ratings.driver_strengths(_tables(spark, source_dir))
+
+
+def retirement_by_lap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each constructor's cars are still running after each lap."""
+    return ratings.retirement_by_lap(_tables(spark, source_dir))
+
+
 # Split and weights -------------------------------------------------------------------
 
 def stratified_train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,6 +366,11 @@ def best_run_per_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return predictions.best_run_per_model(_tables(spark, source_dir))
 
 
+def run_auc_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the ROC AUCs of two finished runs differ by more than chance."""
+    return predictions.run_auc_differences(_tables(spark, source_dir))
+
+
 def record_run_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the long-form run-metrics table and read it back."""
     store, _ = workspace(spark, "run-metrics")
@@ -378,15 +395,7 @@ def resume_interrupted_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """List unfinished runs, clear their rows from a run-partitioned copy of the stored
     predictions and mark them for rerun."""
     store, _ = workspace(spark, "resume")
-    t = _tables(spark, source_dir)
-    store.create_or_replace(
-        "race_predictions",
-        "raceId BIGINT, driverId BIGINT, constructorId BIGINT, actual_winner INT, "
-        "predicted_winner INT, predicted_proba DOUBLE, model_name STRING, run_id STRING",
-        partition_by=("run_id",),
-    )
-    store.append("race_predictions", t.race_predictions)
-    return predictions.resume_interrupted_runs(t, store)
+    return predictions.resume_interrupted_runs(_tables(spark, source_dir), store)
 
 
 # Training, deployment and scoring -----------------------------------------------------------
@@ -409,6 +418,18 @@ def tune_forest_depth(spark: SparkSession, source_dir: str) -> DataFrame:
     return tuning.tune_forest_depth(_tables(spark, source_dir), store, models)
 
 
+def choose_win_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Choose the probability from which a row is called a winner, and test it once."""
+    store, models = workspace(spark, "threshold")
+    return tuning.choose_win_threshold(_tables(spark, source_dir), store, models)
+
+
+def race_win_chances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Win chances that sum to 1 within each race of the latest seasons."""
+    store, models = workspace(spark, "race-chances")
+    return race_chances.race_win_chances(_tables(spark, source_dir), store, models)
+
+
 def winner_model_deployment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full job: features, one split, both classifiers, recorded runs, verified tables."""
     store, models = workspace(spark, "deployment")
@@ -438,6 +459,16 @@ def feature_reliance(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.feature_reliance(run.model_path, data.test)
 
 
+def prediction_explanations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train and save a logistic-regression run, then explain its test predictions with the
+    saved model, feature by feature."""
+    store, models = workspace(spark, "explanations")
+    t = _tables(spark, source_dir)
+    data = runs.prepare(t)
+    run = runs.train_run(t, store, models, "LogisticRegression", runs.logistic_fitter(), runs.LOGISTIC_PARAMS, data)
+    return monitoring.prediction_explanations(run.model_path, data.train, data.test)
+
+
 def model_drift_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ranking and calibration of a saved model in new seasons and in its training ones."""
     _, models = workspace(spark, "drift")
@@ -514,6 +545,12 @@ def stream_score_results(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.stream_score_results(spark, _feed(source_dir, "results"), t, store, model)
 
 
+def stream_points_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming form guide: each driver's current and longest run of races in the points."""
+    store, _ = workspace(spark, "stream-streaks")
+    return streaks.stream_points_streaks(spark, _feed(source_dir, "results"), _tables(spark, source_dir), store)
+
+
 JOBS = {
     name: fn
     for name, fn in dict(globals()).items()

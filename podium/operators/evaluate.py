@@ -310,6 +310,18 @@ def roc_curve(
     return start.unionByName(points)
 
 
+def best_f1_threshold(df: DataFrame, label: str | Column, score: str | Column) -> tuple[float, float]:
+    """The score from which on rows should be called positive to get the highest f1 (of
+    equal ones the highest score), and that f1. Fails without rows."""
+    counts = _bucketed(score_counts(df, label, score))
+    positives = counts.agg(F.sum("pos")).first()[0]
+    if positives is None:
+        raise ValueError("no rows to choose a threshold on")
+    f1 = ratio(2 * F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg") + F.lit(positives))
+    best = _cumulated(counts, []).agg(F.max(F.struct(f1.alias("f1"), F.col(SCORE).alias("threshold"))).alias("best")).first()
+    return best["best"]["threshold"], best["best"]["f1"]
+
+
 def _with_next_step(cum: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the next lower score's (neg, pos) as ``_next_neg`` and ``_next_pos``.
 

@@ -1,9 +1,8 @@
 """Joins of a fact table to its dimensions.
 
-Broadcasting skips the shuffle of the large side and removes join skew entirely, but
-it is only safe for a side whose size is known. ``broadcast_if_small`` checks the row
-count before hinting; beyond the bound the planner chooses, and adaptive execution can
-still convert to a broadcast at run time or split skewed sort-merge partitions.
+No side is forced to be broadcast. The planner does so when a table's files are small
+enough in bytes; beyond that, adaptive execution can still convert a join at run time or
+split its skewed partitions.
 """
 
 from __future__ import annotations
@@ -13,19 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast on the strength of a row count alone.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count stops early: it only asks whether more than ``max_rows`` rows exist.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def enrich(
     fact: DataFrame,

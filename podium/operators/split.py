@@ -14,6 +14,8 @@ per class, computed inside the same plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +31,21 @@ def split_hash(key: str | Column, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), key_col.cast("string")))
 
 
-def class_quotas(df: DataFrame, label: str, test_fraction: float = 0.25) -> DataFrame:
+def class_quotas(
+    df: DataFrame, label: str, test_fraction: float = 0.25, classes: Sequence[object] = ()
+) -> DataFrame:
     """Per class: ``n_c``, ``train_c`` and ``test_c`` of the exact split.
 
-    Fails the job (``raise_error``) if any class has fewer than two rows.
+    Fails the job (``raise_error``) if any class has fewer than two rows. ``classes`` names
+    the classes that must be there, since one without rows can't be seen in ``df``.
     """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
+    if classes:
+        kind = df.schema[label].dataType
+        expected = df.sparkSession.range(1).select(
+            F.explode(F.array(*[F.lit(c).cast(kind) for c in classes])).alias(label), F.lit(0).cast("long").alias("n_c")
+        )
+        counts = counts.unionByName(expected).groupBy(label).agg(F.sum("n_c").alias("n_c"))
     everything = Window.partitionBy()
     n = F.sum("n_c").over(everything)
     n_test = F.ceil(F.lit(float(test_fraction)) * n)
@@ -80,18 +91,19 @@ def stratified_split(
     seed: int = 42,
     split_col: str = "split",
     materialize: bool = True,
+    classes: Sequence[object] = (),
 ) -> DataFrame:
     """``df`` plus ``split_col`` ('train' or 'test') with exact per-class sizes.
 
     ``key`` must be unique per row. The quota table has one row per class, which is
-    the only thing broadcast. The rows feed three branches (class counts, per-bucket
+    the only thing broadcast. ``classes`` names the classes that must have rows. The rows feed three branches (class counts, per-bucket
     offsets, ranks); with ``materialize`` they are checkpointed first so an expensive
     input is computed once. Pass ``materialize=False`` for input that is already cheap
     to read.
     """
     if materialize:
         df = checkpointed(df)
-    quotas = class_quotas(df, label, test_fraction).select(label, "test_c")
+    quotas = class_quotas(df, label, test_fraction, classes).select(label, "test_c")
     hashed = df.withColumn("_h", split_hash(key, seed)).withColumn(
         "_hb", hex_prefix_bucket(F.col("_h"))
     )

@@ -52,7 +52,7 @@ def embeddings_label_classifier(
         spark, f"{source_dir.rstrip('/')}/embeddings.parquet", EMBEDDINGS_DDL, "embeddings"
     )
     rows = usable_vectors(embeddings, positive_label)
-    split = checkpointed(stratified_split(rows, "actual", "vec_id", test_fraction, seed))
+    split = checkpointed(stratified_split(rows, "actual", "vec_id", test_fraction, seed, classes=(0, 1)))
     weights = balanced_weights(split, "actual")
     train = with_weights(split.where(F.col("split") == "train"), weights, "actual", "weight")
     test = split.where(F.col("split") == "test")

@@ -12,9 +12,8 @@ Steps, each a lazy DataFrame that Catalyst plans as one job:
    position with the sentinel 99 and label winners (finishing order 1);
 5. encode the two nationalities with sorted dictionaries fitted on the kept rows.
 
-The constructor list is small and fixed, so it is broadcast after a row-count check.
-Races, drivers and qualifying grow with the feed; the planner and adaptive execution
-choose how to join them.
+The planner and adaptive execution choose how to join by the tables' sizes in bytes: the
+constructor list is small and fixed, while races, drivers and qualifying grow with the feed.
 """
 
 from __future__ import annotations
@@ -26,16 +25,16 @@ from podium.functions.dates import age_in_years, parse_iso_date
 from podium.functions.numeric import flag
 from podium.operators.codes import apply_codes, fit_codes
 from podium.operators.dedup import latest_per_key
-from podium.operators.joins import broadcast_if_small, enrich
-from podium.session import checkpointed
+from podium.operators.joins import enrich
+from podium.session import checkpointed, written
 from podium.sources.schemas import FEATURE_COLUMNS
 from podium.sources.tables import SourceTables
 
 NO_QUALIFYING = 99
 # The results columns the feature build reads.
 ENTRY_COLUMNS = ("resultId", "raceId", "driverId", "constructorId", "grid", "positionOrder")
-# Dictionaries up to this many values are broadcast to the coding joins.
-DICTIONARY_BROADCAST_ROWS = 1_000_000
+# Values of the winner label.
+LABELS = (0, 1)
 FEATURE_ROW_COLUMNS = (
     "resultId", "raceId", "driverId", "constructorId", "grid", "qual_position",
     "circuitId", "year", "round", "driver_age", "driver_nat_code",
@@ -80,7 +79,7 @@ def enriched_results(t: SourceTables) -> DataFrame:
     out = enrich(latest, t.races, "raceId", ["year", "round", "circuitId"])
     out = enrich(out, t.drivers, "driverId", {"dob": "dob", "nationality": "driver_nationality"})
     out = enrich(
-        out, broadcast_if_small(t.constructors), "constructorId",
+        out, t.constructors, "constructorId",
         {"nationality": "constructor_nationality"},
     )
     return out
@@ -100,7 +99,7 @@ def entry_rows_of(versions: DataFrame, t: SourceTables) -> DataFrame:
     out = enrich(usable, t.races, "raceId", ["year", "round", "circuitId"])
     out = enrich(out, t.drivers, "driverId", {"dob": "dob", "nationality": "driver_nationality"})
     out = enrich(
-        out, broadcast_if_small(t.constructors), "constructorId",
+        out, t.constructors, "constructorId",
         {"nationality": "constructor_nationality"},
     )
     qual = best_qualifying(t.qualifying).select("raceId", "driverId", "qual_position")
@@ -138,13 +137,12 @@ def nationality_dictionaries(rows: DataFrame) -> DataFrame:
 def encode_nationalities(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Apply the dictionaries; NULL or unknown nationalities code as -1.
 
-    A dictionary within ``DICTIONARY_BROADCAST_ROWS`` is broadcast, so the feature rows
-    are not shuffled by nationality (a few nationalities hold most rows); a larger one
-    is joined by the planner, with adaptive skew splitting.
+    Dictionaries read from files have a known size in bytes: the planner broadcasts small
+    ones, so that the feature rows are not shuffled by nationality (a few hold most rows),
+    and joins larger ones with adaptive skew splitting.
     """
     for kind in ("driver", "constructor"):
         table = dictionaries.where(F.col("kind") == kind).select("nationality", "code")
-        table = broadcast_if_small(table, DICTIONARY_BROADCAST_ROWS)
         rows = apply_codes(
             rows, table, f"{kind}_nationality", f"{kind}_nat_code", dictionary_value="nationality"
         )
@@ -159,7 +157,7 @@ def race_features(t: SourceTables, dictionaries: DataFrame | None = None) -> Dat
     """
     rows = checkpointed(entry_rows(t))
     if dictionaries is None:
-        dictionaries = checkpointed(nationality_dictionaries(rows))
+        dictionaries = written(nationality_dictionaries(rows), "dictionaries")
     return encode_nationalities(rows, dictionaries)
 
 

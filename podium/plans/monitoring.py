@@ -8,6 +8,7 @@ two, and ``feature_reliance`` shows what ranking quality is lost without a featu
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -121,6 +122,42 @@ def feature_reliance(model_path: str, test: DataFrame, seed: int = 42) -> DataFr
     )
 
 
+# Explanations -----------------------------------------------------------------------------------
+
+def prediction_explanations(model_path: str, training: DataFrame, test: DataFrame) -> DataFrame:
+    """What each feature adds to every test row's chance of winning (Shapley values).
+
+    The row is compared with the average training row. A feature's contribution is the
+    change in probability when its value replaces the average, over all orders in which the
+    features can be replaced. Every mix of average and own values is scored once with the
+    saved model, 512 for nine features; a row's mixes stay in its task and are summed up
+    there.
+    """
+    model, _, _, run_id = runs.load_run(test.sparkSession, model_path)
+    n = len(FEATURE_COLUMNS)
+    means = training.agg(*[F.avg(c).alias(c) for c in FEATURE_COLUMNS]).first()
+    own = [F.col(f"_own_{c}") for c in FEATURE_COLUMNS]
+    taken = [F.col("_mix").bitwiseAND(F.lit(1 << i)) != 0 for i in range(n)]
+    mixes = test.select(
+        "resultId", *[F.col(c).cast("double").alias(f"_own_{c}") for c in FEATURE_COLUMNS],
+        F.explode(F.sequence(F.lit(0), F.lit(2**n - 1))).alias("_mix"),
+    ).select("*", *[F.when(t, o).otherwise(means[c]).alias(c) for t, o, c in zip(taken, own, FEATURE_COLUMNS)])
+    # Share of all orders in which exactly a given set of s other features comes first.
+    share = F.array(*[F.lit(1 / (n * math.comb(n - 1, s))) for s in range(n)])
+    size = F.bit_count("_mix").cast("int")
+    proba = F.col(PROBA)
+    summed = score(model, mixes).groupBy("resultId", *own).agg(
+        F.max(F.when(size == 0, proba)).alias("average_proba"), F.max(F.when(size == n, proba)).alias(PROBA),
+        *[F.sum(F.when(t, proba * F.get(share, size - 1)).otherwise(-proba * F.get(share, size))).alias(c)
+          for t, c in zip(taken, FEATURE_COLUMNS)],
+    )
+    features = F.array(*[
+        F.struct(F.lit(c).alias("feature"), o.alias("value"), F.lit(means[c]).alias("average_value"), F.col(c).alias("contribution"))
+        for o, c in zip(own, FEATURE_COLUMNS)
+    ])
+    return summed.select("resultId", F.inline(features), "average_proba", PROBA, F.lit(run_id).alias("run_id"))
+
+
 # Retraining -----------------------------------------------------------------------------------
 
 def deployed_model(store: TableStore) -> tuple[str, str] | None:

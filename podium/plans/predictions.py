@@ -13,7 +13,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from podium.functions.numeric import flag, round_half_even
 from podium.operators.evaluate import approx_roc_auc as evaluate_approx_roc_auc
@@ -28,11 +27,12 @@ from podium.operators.evaluate import (
 )
 from podium.operators.isotonic import isotonic_fit
 from podium.operators.joins import join_null_safe
+from podium.operators.paired_auc import auc_differences
 from podium.plans.features import LATEST_RESULTS_SQL, latest_results
 from podium.plans.metric_sql import binary_metrics_sql, roc_points_sql
-from podium.session import checkpointed
+from podium.session import checkpointed, written
 from podium.sources.schemas import PREDICTION_DDL
-from podium.sources.store import TableStore, overwrite_mode
+from podium.sources.store import TableStore
 from podium.sources.tables import SourceTables
 
 LABEL, PREDICTED, SCORE = "actual_winner", "predicted_winner", "predicted_proba"
@@ -315,6 +315,24 @@ def best_run_per_model(t: SourceTables) -> DataFrame:
     )
 
 
+def run_auc_differences(t: SourceTables) -> DataFrame:
+    """For every two finished runs: is the gap between their ROC AUCs more than chance?
+
+    Runs are compared on the entries that both scored with the same label. An entry that a
+    run stored with different scores or labels counts as not scored by it.
+    """
+    finished = t.model_runs.where(F.col("status") == FINISHED).select("run_id")
+    rows = t.race_predictions.select("run_id", "raceId", "driverId", (F.col(LABEL) == 1).cast("int").alias("label"), SCORE)
+    entries = rows.groupBy("run_id", "raceId", "driverId").agg(
+        F.min("label").alias("label"), F.max("label").alias("_label"), F.min(SCORE).alias("score"), F.max(SCORE).alias("_score")
+    ).where("label = _label AND score = _score").join(finished, "run_id", "left_semi")
+    entries = written(entries.select("run_id", "raceId", "driverId", "label", "score"), "scored-entries")
+    a = entries.withColumnsRenamed({"run_id": "run_a", "score": "score_a"})
+    b = entries.withColumnsRenamed({"run_id": "run_b", "score": "score_b"})
+    shared = a.join(b, ["raceId", "driverId", "label"]).where("run_a < run_b")
+    return auc_differences(shared, "label", ("score_a", "score_b"), ["run_a", "run_b"])
+
+
 def run_metrics_long(t: SourceTables) -> DataFrame:
     """Five (run_id, name, value, run_status) rows per run with stored rows."""
     rows = distinct_predictions(t.race_predictions)
@@ -339,13 +357,14 @@ def record_run_metrics(t: SourceTables, store: TableStore) -> DataFrame:
 
 
 def publish_run_predictions(t: SourceTables, store: TableStore) -> DataFrame:
-    """Copy each model's latest finished run into that model's prediction table.
+    """Copy the latest finished run of each model with a prediction table into that table.
 
     Tables are partitioned by run_id, so a rerun replaces that run's rows and leaves
     other runs' rows alone. Rows go by the model of their run. Returns both tables read
     back, after counting that they hold every row of the chosen runs.
     """
-    chosen = latest_finished_runs(t).select("run_id", F.col("model_name").alias("_model"))
+    published = latest_finished_runs(t).where(F.col("model_name").isin(*MODEL_TABLES))
+    chosen = published.select("run_id", F.col("model_name").alias("_model"))
     rows = checkpointed(distinct_predictions(t.race_predictions).join(chosen, "run_id"))
     out = None
     for model_name in MODEL_TABLES:
@@ -385,8 +404,9 @@ def stage_predictions_by_model(t: SourceTables, store: TableStore) -> list[str]:
 def resume_interrupted_runs(t: SourceTables, store: TableStore | None = None) -> DataFrame:
     """Runs that never finished, with the stored rows they left.
 
-    With a ``store`` holding a ``race_predictions`` table partitioned by run_id, the
-    listed runs' rows are removed from it and each run is marked in ``rerun_requests``.
+    With a ``store``, its ``race_predictions`` table (partitioned by run_id) gets the stored
+    rows without those of the listed runs, in one write, and each listed run is marked in
+    ``rerun_requests``.
     """
     stored = t.race_predictions.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("stored_rows"), F.min("model_name").alias("_stored_model")
@@ -403,8 +423,10 @@ def resume_interrupted_runs(t: SourceTables, store: TableStore | None = None) ->
         F.coalesce(F.col("stored_rows"), F.lit(0)).cast("long").alias("stored_rows"),
     )
     if store is not None:
-        listed = checkpointed(listed)
-        clear_runs(store, "race_predictions", listed.select("run_id"))
+        listed = written(listed, "interrupted-runs")
+        gone = listed.select(F.col("run_id").alias("_gone"))
+        kept = t.race_predictions.join(gone, F.col("run_id").eqNullSafe(F.col("_gone")), "left_anti")
+        store.replace("race_predictions", kept, partition_by=("run_id",))
         requests = listed.select("run_id", "model_name", F.current_timestamp().alias("requested_at"))
         if not store.exists("rerun_requests"):
             store.create_or_replace(
@@ -415,27 +437,6 @@ def resume_interrupted_runs(t: SourceTables, store: TableStore | None = None) ->
     return listed
 
 
-def clear_runs(store: TableStore, table: str, run_ids: DataFrame) -> None:
-    """Empty the partitions of ``run_ids`` in a table partitioned by run_id.
-
-    Each listed run's partition is overwritten with no rows (a static-partition
-    overwrite); other runs' partitions are not touched. The run ids are collected
-    because each one names a partition: one id per recorded run.
-    """
-    schema = store.schema(table)
-    kept = [f for f in schema.fields if f.name != "run_id"]
-    empty_view = f"_empty_{table}"
-    store.spark.createDataFrame([], T.StructType(kept)).createOrReplaceTempView(empty_view)
-    listed = store.read(table).join(run_ids, "run_id", "left_semi").select("run_id").distinct()
-    with overwrite_mode(store.spark, "static"):
-        for row in listed.collect():
-            run_id = row[0].replace("'", "''")
-            store.spark.sql(
-                f"INSERT OVERWRITE TABLE {store.qualified(table)} PARTITION (run_id = '{run_id}') "
-                f"SELECT * FROM {empty_view}"
-            )
-
-
 # Reference SQL (DuckDB dialect).
 DISTINCT_PREDICTIONS_SQL = "SELECT DISTINCT * FROM race_predictions"
 RUN_BINARY_METRICS_SQL = f"""

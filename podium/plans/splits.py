@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.numeric import ratio, round_half_even
 from podium.operators.split import approximate_split, balanced_weights, stratified_split
-from podium.plans.features import ENTRY_ROWS_SQL, entry_rows
+from podium.plans.features import ENTRY_ROWS_SQL, LABELS, entry_rows
 from podium.sources.tables import SourceTables
 
 TEST_FRACTION = 0.25
@@ -17,7 +17,7 @@ SEED = 42
 def stratified_train_test_split(t: SourceTables) -> DataFrame:
     """Every feature row assigned to 'train' or 'test' with exact per-class sizes."""
     rows = entry_rows(t).select("resultId", "winner")
-    return stratified_split(rows, "winner", "resultId", TEST_FRACTION, SEED)
+    return stratified_split(rows, "winner", "resultId", TEST_FRACTION, SEED, classes=LABELS)
 
 
 def approx_stratified_split(t: SourceTables) -> DataFrame:

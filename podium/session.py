@@ -81,6 +81,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    Like ``checkpointed``, but the planner knows the size of the files, so it broadcasts
+    them in later joins exactly when they are small enough.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

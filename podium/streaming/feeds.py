@@ -43,7 +43,7 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int |
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "update") -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str, mode: str = "update") -> None:
     """Process everything available now, batch by batch, then stop."""
     query = (
         stream.writeStream.outputMode(mode)
@@ -58,7 +58,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "update") -> N
         raise RuntimeError(f"stream stopped: {failure}")
 
 
-def _checkpoint_path(store: TableStore, name: str) -> str:
+def checkpoint_path(store: TableStore, name: str) -> str:
     return f"{store.root}/_checkpoints/{name}"
 
 
@@ -73,8 +73,8 @@ def stream_latest_results(
     def merge(batch: DataFrame, _batch_id: int) -> None:
         store.upsert("latest_results", batch, RESULTS_KEY, RESULTS_VERSION)
 
-    _run(read_feed(spark, feed_path, "results", files_per_batch), merge,
-         _checkpoint_path(store, "latest_results"))
+    run_batches(read_feed(spark, feed_path, "results", files_per_batch), merge,
+         checkpoint_path(store, "latest_results"))
     return store.read_keyed("latest_results")
 
 
@@ -109,8 +109,8 @@ def stream_quarantine_results(
         store.upsert("result_verdicts", assess_versions(latest, races, drivers),
                      RESULTS_KEY, RESULTS_VERSION)
 
-    _run(read_feed(spark, feed_path, "results", files_per_batch), assess,
-         _checkpoint_path(store, "result_verdicts"))
+    run_batches(read_feed(spark, feed_path, "results", files_per_batch), assess,
+         checkpoint_path(store, "result_verdicts"))
     return store.read("quarantined_results")
 
 
@@ -141,8 +141,8 @@ def stream_win_rate_by_season(
             ),
         )
 
-    _run(read_feed(spark, feed_path, "results", files_per_batch), update,
-         _checkpoint_path(store, "season_win_rates"))
+    run_batches(read_feed(spark, feed_path, "results", files_per_batch), update,
+         checkpoint_path(store, "season_win_rates"))
     seasons = store.read("season_counts").where(F.col("year").isNotNull()).groupBy("year").agg(
         F.sum("entries").alias("entries"), F.sum("wins").alias("wins")
     )
@@ -173,8 +173,8 @@ def stream_score_results(
         rows = versions.join(scores, "resultId", "left").withColumn("run_id", F.lit(run_id))
         store.upsert("stream_scores", rows, RESULTS_KEY, RESULTS_VERSION)
 
-    _run(read_feed(spark, feed_path, "results", files_per_batch), rescore,
-         _checkpoint_path(store, "stream_scores"))
+    run_batches(read_feed(spark, feed_path, "results", files_per_batch), rescore,
+         checkpoint_path(store, "stream_scores"))
     return store.read_keyed("stream_scores").where(F.col("predicted_proba").isNotNull()).select(
         "resultId", "raceId", "driverId", "predicted_proba", "predicted_winner", "run_id"
     )
@@ -195,7 +195,7 @@ def stream_prediction_counts(
     def publish(batch: DataFrame, _batch_id: int) -> None:
         store.replace("prediction_counts", batch)
 
-    _run(counts, publish, _checkpoint_path(store, "prediction_counts"), mode="complete")
+    run_batches(counts, publish, checkpoint_path(store, "prediction_counts"), mode="complete")
     return store.read("prediction_counts").select("model_name", "predicted_winner", "cnt")
 
 

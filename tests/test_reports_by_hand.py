@@ -6,6 +6,7 @@ import pytest
 from helpers import result, write_sources
 
 from podium.plans import predictions, quality
+from podium.sources.store import TableStore
 from podium.sources.tables import SourceTables
 
 START = {run: datetime(2025, 1, day) for day, run in enumerate("abcd", 1)}
@@ -87,3 +88,28 @@ def test_reliability_bins(tables):
         ("a", 9, 2, 0.9, 0.5), ("a", 3, 1, 0.3, 0.0), ("a", 2, 1, 0.2, 1.0),
         ("b", 7, 1, 0.75, 1.0), ("b", 1, 1, 0.15, 1.0), ("b", 0, 1, 0.05, 0.0), ("c", 5, 1, 0.5, 1.0),
     }
+
+
+def test_interrupted_runs_are_cleared_and_marked(spark, scratch):
+    # A made-up run id holding a quote must still name only its own rows.
+    rows = [_prediction(run, 1, 1, 0.5, 1, 0) for run in ("a", "c", "o'k", "o'k")]
+    folder = write_sources(spark, scratch, {
+        "model_runs": [_run("a", "LogisticRegression", "FINISHED"), _run("b", "RandomForest", "KILLED"), _run("c", "RandomForest", "RUNNING")],
+        "race_predictions": rows,
+    })
+    store = TableStore(spark, f"{scratch}/store", database="resume_test")
+    listed = predictions.resume_interrupted_runs(SourceTables(spark, folder), store)
+    assert {(r.run_id, r.stored_rows) for r in listed.collect()} == {("b", 0), ("c", 1), ("o'k", 2)}
+    assert [r.run_id for r in store.read("race_predictions").collect()] == ["a"]
+    assert {r.run_id for r in store.read("rerun_requests").collect()} == {"b", "c", "o'k"}
+
+
+def test_other_models_do_not_stop_publishing(spark, scratch):
+    models = {"a": "LogisticRegression", "b": "RandomForest", "c": "RaceChoice"}
+    folder = write_sources(spark, scratch, {
+        "model_runs": [_run(run, model, "FINISHED") for run, model in models.items()],
+        "race_predictions": [_prediction(run, 1, 1, 0.5, 1, 0, model) for run, model in models.items()],
+    })
+    store = TableStore(spark, f"{scratch}/store", database="publish_test")
+    published = predictions.publish_run_predictions(SourceTables(spark, folder), store)
+    assert {r.run_id for r in published.collect()} == {"a", "b"}

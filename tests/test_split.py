@@ -32,6 +32,12 @@ def test_a_class_with_one_row_fails(spark):
         stratified_split(_rows(spark, 9, 1), "label", "id").collect()
 
 
+@pytest.mark.parametrize("rows", [(100, 0), (0, 100)])
+def test_an_expected_class_without_rows_fails(spark, rows):
+    with pytest.raises(Exception, match="at least two rows"):
+        stratified_split(_rows(spark, *rows), "label", "id", classes=(0, 1)).collect()
+
+
 def test_weights_are_balanced_on_training_rows(spark):
     split = stratified_split(_rows(spark, 95, 5), "label", "id")
     weights = {r.label: (r.train_rows, r.weight) for r in balanced_weights(split, "label").collect()}
