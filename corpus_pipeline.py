@@ -5,24 +5,38 @@ of near-duplicates one document stays; documents with benchmark passages go; and
 sources that are left are mixed to their target weights. Each stage takes
 ``(spark, docs, source_dir)``; its result is written to the shared folder and read again
 as the next stage's ``docs``.
+
+Every stage returns the columns it got, whatever their names. NULL and empty texts are too
+short for the quality rules, so they go in the first stage; given to a later one, they stay
+but for near-duplicates, which they are of each other. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.llm import decontaminate, line_dedup, mixing, quality, simhash
-from podium.llm.text import written
+from podium.session import written
+
+
+def _new_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    while name in docs.columns:
+        name += "_"
+    return name
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge_quality(docs).where("quality_rules.kept").select(*docs.columns)
+    report = _new_name(docs, "quality_rules")
+    return quality.judge_quality(docs, out=report).where(F.col(report)["kept"]).drop(report)
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without the lines that many of them share."""
-    return line_dedup.drop_shared_lines(docs).select(*docs.columns)
+    report = _new_name(docs, "line_dedup")
+    return line_dedup.drop_shared_lines(docs, out=report).drop(report)
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
