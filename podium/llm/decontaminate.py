@@ -4,8 +4,9 @@ A passage is a run of ``WINDOW_WORDS`` consecutive words of a benchmark item. Ea
 is turned into hashes of ``GRAM_WORDS``-word grams, of which only the smallest in every
 ``WINDOW_WORDS``-word stretch is kept as a fingerprint. Equal stretches keep equal
 fingerprints, so joining the fingerprints of documents and benchmark finds every place
-where a passage can stand. Each hit is then extended to the whole passage and compared
-word by word.
+where a passage can stand. Each hit is then extended to the whole window around it, and the
+windows are joined with the passages. A fingerprint that many passages share is looked up
+once, so a popular phrase multiplies no rows.
 
 A fingerprint packs the upper hash bits with the gram's place in the text, so that all
 steps stay cheap array expressions. Items shorter than a window are one passage of their
@@ -17,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.text import ascii_words, bound, written
+from podium.llm.text import ascii_words, bound
+from podium.session import written
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 4
@@ -69,34 +71,55 @@ def gram_hash(code: Column) -> Column:
 
 
 def passages(benchmark: DataFrame, text: str = "text", item: str = "item_id") -> DataFrame:
-    """Distinct passages (``passage`` words, ``items`` that hold them) with each of
-    their fingerprints: ``hash`` and the gram's ``offset`` in the passage."""
+    """Distinct passages: their words in ``passage`` and the ``items`` that hold them."""
     items = benchmark.select(F.col(item).cast("string").alias("item"), ascii_words(F.col(text)).alias("w"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("w") - WINDOW_WORDS + 1, F.lit(1)))
-    runs = (
+    return (
         items.where(F.size("w") > 0)
         .select("item", "w", F.explode(starts).alias("start"))
         .select("item", F.expr(f"slice(w, start, {WINDOW_WORDS})").alias("passage"))
         .groupBy("passage")
         .agg(F.collect_set("item").alias("items"))
     )
+
+
+def passage_prints(known: DataFrame) -> DataFrame:
+    """Fingerprints of the passages: ``hash``, the gram's ``offset`` in the passage and the
+    passage's ``words``, each combination once however many passages have it."""
     size = F.size("passage")
     # Every gram that ties for the smallest hash counts, whichever the document keeps.
     smallest = bound(F.array_min("codes"), lambda low: F.filter("codes", lambda c: gram_hash(c) == gram_hash(low)))
     whole = (
-        with_gram_codes(runs.where(size == WINDOW_WORDS), "passage", "codes")
+        with_gram_codes(known.where(size == WINDOW_WORDS), "passage", "codes")
         .withColumn("codes", F.slice("codes", 1, WINDOW_WORDS - GRAM_WORDS + 1))
         .withColumn("codes", smallest)
     )
-    short = runs.where(size < WINDOW_WORDS).withColumn(
+    short = known.where(size < WINDOW_WORDS).withColumn(
         "codes",
         F.array(F.xxhash64(size, F.col("passage")).bitwiseAND(F.lit(-_PLACES))),
     )
     return (
         whole.unionByName(short)
-        .select("passage", "items", F.explode("codes").alias("code"))
-        .select("passage", "items", gram_hash(F.col("code")).alias("hash"),
-                F.pmod("code", F.lit(_PLACES)).cast("int").alias("offset"))
+        .select(size.alias("words"), F.explode("codes").alias("code"))
+        .select(gram_hash(F.col("code")).alias("hash"), F.pmod("code", F.lit(_PLACES)).cast("int").alias("offset"), "words")
+        .distinct()
+    )
+
+
+def candidate_windows(prints: DataFrame, known: DataFrame) -> DataFrame:
+    """Windows of documents (``doc``, ``start``, ``words``) that may be one of the passages
+    ``known``. ``prints`` has the ``codes`` of each document (``doc``) of ``n`` words."""
+    place = F.pmod("code", F.lit(_PLACES)).cast("int")
+    return (
+        prints.select("doc", "n", F.explode("codes").alias("code"))
+        .select("doc", "n", place.alias("place"), gram_hash(F.col("code")).alias("hash"))
+        .join(passage_prints(known), "hash")
+        .where(F.col("place") < F.col("n"))
+        # In a text of over a million words a place stands for several.
+        .select("doc", F.explode(F.sequence("place", F.col("n") - 1, F.lit(_PLACES))).alias("at"), "offset", "words")
+        .where(F.col("at") >= F.col("offset"))
+        .select("doc", (F.col("at") - F.col("offset")).alias("start"), "words")
+        .distinct()
     )
 
 
@@ -108,7 +131,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", key
     NULL and empty texts have no words and no hits, as do all texts when the benchmark is
     empty. Items without an id mark words but are not listed. Rows that share a key
     (NULL included) are one document: each text is compared by itself, and the largest
-    counts and all items are reported.
+    counts and all items are reported. Other columns are not looked at.
     """
     known = written(passages(benchmark, benchmark_text, item), "passages")
     size = F.size("passage")
@@ -119,33 +142,24 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", key
     prints = written(
         coded.select("doc", F.size("w").alias("n"), F.concat("codes", *short).alias("codes")), "fingerprints"
     )
-    place = F.pmod("code", F.lit(_PLACES)).cast("int")
-    candidates = (
-        prints.select("doc", "n", F.explode("codes").alias("code"))
-        .select("doc", "n", place.alias("place"), gram_hash(F.col("code")).alias("hash"))
-        .join(known, "hash")
-        .where(F.col("place") < F.col("n"))
-        # In a text of over a million words a place stands for several.
-        .select("doc", "passage", "items",
-                F.explode(F.sequence("place", F.col("n") - 1, F.lit(_PLACES))).alias("at"), "offset")
-        .where(F.col("at") >= F.col("offset"))
-        .groupBy("doc")
-        .agg(F.collect_set(F.struct((F.col("at") - F.col("offset")).alias("start"), "passage", "items")).alias("hits"))
-    )
-    candidates = written(candidates, "candidates")
-    same = bound(
+    windows = candidate_windows(prints, known).groupBy("doc").agg(F.collect_list(F.struct("start", "words")).alias("windows"))
+    windows = written(windows, "candidates")
+    cut = bound(
         ascii_words(F.col("text")),
-        lambda w: F.filter("hits", lambda h: F.slice(w, h["start"] + 1, F.size(h["passage"])) == h["passage"]),
+        lambda w: F.transform(
+            "windows", lambda c: F.struct(c["start"].alias("start"), F.slice(w, c["start"] + 1, c["words"]).alias("passage"))
+        ),
     )
-    places = F.flatten(
-        F.transform("same", lambda h: F.sequence(h["start"], h["start"] + F.size(h["passage"]) - 1))
+    same = (
+        docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+        .join(windows, F.col("key").eqNullSafe(F.col("doc")))
+        .select("doc", F.xxhash64("text").alias("version"), F.inline(cut))
+        .join(known, "passage")
     )
+    places = F.flatten(F.collect_list(F.sequence("start", F.col("start") + size - 1)))
     found = (
-        docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        .join(candidates, F.col("key").eqNullSafe(F.col("doc")))
-        .select("doc", same.alias("same"))
-        .select("doc", F.size(F.array_distinct(places)).alias("n_hit"),
-                F.flatten(F.transform("same", lambda h: h["items"])).alias("items"))
+        same.groupBy("doc", "version")
+        .agg(F.size(F.array_distinct(places)).alias("n_hit"), F.flatten(F.collect_set("items")).alias("items"))
         .groupBy("doc")
         .agg(F.max("n_hit").alias("n_hit"), F.flatten(F.collect_set("items")).alias("items"))
     )

@@ -7,8 +7,9 @@ of these weights over a sliding window of lines surge where an article begins an
 to zero where it ends; the text between the two points is kept whole. Boilerplate removed
 from the middle of a container does not end the text around it.
 
-Inside an ``article`` or ``main`` element any text is a surge, so short paragraphs and
-titles stay. On pages without one, a surge needs ``SURGE_CHARS`` characters; if no place
+Inside an ``article`` or ``main`` element any text outside links is a surge, so short
+paragraphs and titles stay, while lists of links between or behind them are left out. On
+pages without one, a surge needs ``SURGE_CHARS`` characters; if no place
 of the page reaches them, its heaviest run of lines is kept.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -77,7 +79,7 @@ _NEGATIONS = {"no", "has", "with", "without", "non"}
 
 @dataclass
 class Line:
-    """Text of one block; ``weight`` counts its characters outside links. The container
+    """Text of one block; ``weight`` counts its characters outside links (in headings, all). The container
     around it ends before line ``reach``. A ``gap`` stands for removed boilerplate."""
 
     text: str = ""
@@ -129,6 +131,7 @@ def page_lines(page: str) -> list[Line]:
     ``WINDOW_LINES`` empty lines; they count as a ``gap`` unless it was a footer."""
     lines: list[Line] = []
     open_tags: list[str] = []
+    opened: Counter[str] = Counter()  # how many of each are open
     skip_from = None  # depth of the outermost boilerplate element that is open
     mains = links = 0
     homes = [(-1, 0)]  # depth and number of each open container; 0 is the page
@@ -146,6 +149,7 @@ def page_lines(page: str) -> list[Line]:
 
     def close(depth: int) -> None:
         nonlocal skip_from, mains, links
+        opened.subtract(open_tags[depth:])
         for gone in open_tags[depth:]:
             mains -= gone in ("article", "main")
             links -= gone == "a"
@@ -157,12 +161,11 @@ def page_lines(page: str) -> list[Line]:
 
     def add(text: str) -> None:
         nonlocal weight
-        if text and skip_from is None and (
-            "header" not in open_tags or not _HEADINGS.isdisjoint(open_tags)
-        ):
+        heading = any(opened[h] for h in _HEADINGS)
+        if text and skip_from is None and (heading or not opened["header"]):
             text = entities.unescape(text)
             pieces.append(text)
-            if not links:
+            if not links or (mains and heading):
                 weight += len(text.strip())
 
     at = 0
@@ -172,14 +175,14 @@ def page_lines(page: str) -> list[Line]:
         name = (tag["name"] or "").lower()
         if not name or tag["mark"] in ("!", "?"):
             continue
-        if "head" in open_tags and name not in _HEAD_ONLY:
+        if opened["head"] and name not in _HEAD_ONLY:
             close(open_tags.index("head"))  # its end tag may be missing
         if name in _BLOCKS:
             flush()
         elif name in _SPACES and skip_from is None:
             pieces.append(" ")
         if tag["mark"] == "/":
-            if name in open_tags:
+            if opened[name]:
                 close(len(open_tags) - 1 - open_tags[::-1].index(name))
             continue
         if name in _RAW:
@@ -188,7 +191,7 @@ def page_lines(page: str) -> list[Line]:
             continue
         if name in _VOID or tag["attrs"].endswith("/"):
             continue
-        if name in ("p", "li", "tr", "dt", "dd") and name in open_tags:
+        if name in ("p", "li", "tr", "dt", "dd") and opened[name]:
             # These end where the next one begins, unless a list or table lies between.
             last = len(open_tags) - 1 - open_tags[::-1].index(name)
             if not {"ul", "ol", "table", "div", "section", "article", "blockquote"} & set(open_tags[last:]):
@@ -202,6 +205,7 @@ def page_lines(page: str) -> list[Line]:
             homes.append((len(open_tags), len(ends)))
             ends.append(None)
         open_tags.append(name)
+        opened[name] += 1
         mains += name in ("article", "main")
         links += name == "a"
     add(page[at:])
@@ -261,7 +265,8 @@ def main_text(page: str | None) -> str:
     lines = page_lines(page)
     if any(line.inside for line in lines):
         lines = [line for line in lines if line.inside]
-        weights = [len(line.text) for line in lines]
+        # A dive needs a whole window: one or two links that end an article belong to it.
+        weights = [line.weight for line in lines] + [1] * (WINDOW_LINES - 1)
         runs = text_runs(weights, surge=1)
     else:
         weights = [line.weight for line in lines]

@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm.text import ascii_lower, bound, written
-from podium.session import scratch_dir
+from podium.llm.text import ascii_lower, bound
+from podium.session import scratch_dir, written
 
 MIN_DOCS = 10
 MIN_CHARS = 1
@@ -133,15 +133,15 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
     )
     same = docs[key].eqNullSafe(hits["doc"]) & (F.xxhash64(docs[text]) == hits["version"])
     every = text_lines(docs[text])
-    kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("dropped"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), hits["dropped"])
     shorter = bound(every, lambda e: F.array_join(F.transform(kept, lambda i: F.get(e, i)), "\n"))
     return docs.join(hits, same, "left").select(
         *[
-            F.when(F.col("dropped").isNull(), docs[c]).otherwise(shorter).alias(c) if c == text else docs[c]
+            F.when(hits["dropped"].isNull(), docs[c]).otherwise(shorter).alias(c) if c == text else docs[c]
             for c in docs.columns if c != out
         ],
         F.struct(
             F.size(every).cast("long").alias("n_lines"),
-            F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+            F.coalesce(F.size(hits["dropped"]), F.lit(0)).cast("long").alias("n_dropped"),
         ).alias(out),
     )

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.text import SPACED_WORD, written
+from podium.llm.text import SPACED_WORD, free_name
+from podium.session import written
 
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -109,6 +110,9 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
     """The mixed rows: each row of ``docs`` as often as the plan takes it. ``key`` must
     identify rows; of rows with one key, each is taken as often as the first."""
     plan = plan_mix(docs, text, source, key, weights, most, seed)
-    taken = plan.groupBy(F.col(key).alias("_key")).agg(F.min("copies").alias("_copies"))
-    mixed = docs.join(taken, docs[key].eqNullSafe(F.col("_key"))).where("_copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    taken = plan.groupBy(F.col(key).alias("_key")).agg(F.min("copies").alias("copies")).where("copies > 0")
+    turn = free_name(docs, "copy")
+    mixed = docs.join(taken, docs[key].eqNullSafe(taken["_key"]))
+    return mixed.select(
+        *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), taken["copies"].cast("int"))).alias(turn)
+    ).drop(turn)

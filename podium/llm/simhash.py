@@ -20,11 +20,11 @@ from itertools import combinations, islice
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
-from podium.llm.text import written
+from podium.session import written
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -166,13 +166,21 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
     Rows with a NULL key are grouped by their fingerprint but are no group's name, so
     their ``component_id`` is NULL only where no row with a key is linked.
     """
+    return _grouped(docs, text, key, shingle, max_bits).select(
+        F.col("key").alias(key), F.col("code").alias("fingerprint"), "component_id"
+    )
+
+
+def _grouped(docs: DataFrame, text: str, key: str, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``near_duplicates`` with two more columns: ``version``, a hash of the text, and
+    ``component``, which names groups without keys as well."""
     code_of = F.pandas_udf(
         lambda texts: pd.Series(
             np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)
         ),
         "long",
     )
-    prints = written(docs.select(F.col(key).alias("key"), code_of(F.col(text)).alias("code")), "prints")
+    prints = written(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), code_of(F.col(text)).alias("code")), "prints")
     firsts = written(prints.groupBy("code").agg(F.min("key").alias("first")), "distinct-prints")
     masks = key_masks(firsts.count(), max_bits)
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
@@ -190,15 +198,28 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
         "code", "first", F.coalesce("component", "code").alias("component")
     )
     names = member.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = written(member.join(names, "component").select(F.col("code").alias("_code"), "component_id"), "groups")
-    return prints.join(named, F.col("code") == F.col("_code")).select(
-        F.col("key").alias(key), F.col("code").alias("fingerprint"), "component_id"
-    )
+    named = written(member.join(names, "component").select(F.col("code").alias("_code"), "component", "component_id"), "groups")
+    return prints.join(named, F.col("code") == F.col("_code")).drop("_code")
 
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` without near-duplicates: of each group the row with the smallest
-    key stays, all columns kept. Rows with a NULL key stay."""
-    groups = near_duplicates(docs, text, key)
-    gone = written(groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_gone")), "duplicates")
-    return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
+    """One row of ``docs`` for each group of near-duplicates, all columns kept: the one with
+    the smallest key. A NULL key counts as the largest; of different texts under one key only
+    those that are duplicates go, and of rows equal in key and text one stays."""
+    rows = _grouped(docs, text, key).select("component", F.struct(F.col("key").isNull(), "key", "version").alias("row"))
+    rows = written(rows.groupBy("component", "row").agg(F.count("*").alias("n")), "group-rows")
+    kept = rows.groupBy("component").agg(F.min_by(F.struct("row", "n"), "row").alias("kept")).select("component", "kept.*")
+    gone = rows.join(kept.select("component", F.col("row").alias("first")), "component").where("row != first")
+
+    def listed(found: DataFrame, purpose: str) -> DataFrame:
+        return written(found.select(F.col("row.key").alias("_key"), F.col("row.version").alias("_version")), purpose)
+
+    def same(left: DataFrame, right: DataFrame) -> Column:
+        return left[key].eqNullSafe(right["_key"]) & (F.xxhash64(left[text]) == right["_version"])
+
+    gone, repeated = listed(gone, "duplicates"), listed(kept.where("n > 1"), "repeated-rows")
+    left = docs.join(gone, same(docs, gone), "left_anti")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, same(left, repeated), "left_semi").dropDuplicates([key, text])
+    return left.join(repeated, same(left, repeated), "left_anti").unionByName(once)

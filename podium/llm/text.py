@@ -8,8 +8,6 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.session import scratch_dir
-
 #: One word for size counts: a run of anything but ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
@@ -40,15 +38,19 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and read it back.
+def stretch(text: Column, key: Column, chars: int) -> Column:
+    """``chars`` characters of the text in a row, from a place that depends on ``key`` only;
+    shorter texts whole."""
+    free = F.greatest(F.char_length(text) - chars, F.lit(0)) + 1
+    return F.substring(text, (F.pmod(F.xxhash64(F.lit("stretch"), key), free) + 1).cast("int"), F.lit(chars))
+
 
-    The rows are computed once, survive lost executors, and the planner knows their
-    size in bytes, so it broadcasts them in later joins only when they are small.
-    """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 def in_slices(sizes: list[int], limit: int) -> Iterator[slice]:

@@ -4,8 +4,9 @@ Labels mark whole documents, so the words to learn from are labelled first: in a
 document, those words are toxic that toxic documents hold far more often than clean ones
 (a likelihood-ratio test over documents). A conditional random field (``crf``) learns
 these word labels from affixes, n-grams, lexicon entries and neighbours. Its marginals
-give the offending spans, and their sum gives the document's score through a logistic
-curve fitted on the documents' labels.
+give the offending spans. Their sum over the worst passage of ``PASSAGE_WORDS`` words gives
+the document's score through a logistic curve fitted on the documents' labels, so stray
+words don't add up over a long text, and a toxic passage counts the same in any surroundings.
 """
 
 from __future__ import annotations
@@ -20,8 +21,12 @@ from pyspark.sql import functions as F
 
 from podium.llm import crf
 from podium.llm.language import labelled_sample
+from podium.llm.text import stretch
 
-#: Most labelled texts that a model is fitted on, and the longest of them.
+#: Words of the passage that a text is judged by.
+PASSAGE_WORDS = 192
+#: Most labelled texts that a model is fitted on, and how much is read of each: of a longer
+#: one, a stretch at a place that depends on its key.
 SAMPLE_TEXTS = 5000
 SAMPLE_CHARS = 20_000
 #: Toxic (and clean) texts that the sample holds at least, where there are so many.
@@ -33,7 +38,8 @@ SPAN_PROBABILITY = 0.5
 
 @dataclass
 class ToxicityModel:
-    """The word model and the curve from summed word probabilities to a score."""
+    """The word model and the curve from the worst passage's summed word probabilities to a
+    score."""
 
     field: crf.ChainModel
     intercept: float
@@ -71,16 +77,25 @@ def _curve(amount: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[f
     return float(beta[0]), max(0.0, float(beta[1]))
 
 
+def worst_passage(toxic: np.ndarray, words: int = PASSAGE_WORDS) -> float:
+    """Largest sum of ``words`` neighbouring values."""
+    sums = np.concatenate([[0.0], np.cumsum(toxic)])
+    return float((sums[words:] - sums[:-words]).max()) if len(toxic) > words else float(sums[-1])
+
+
 def _amounts(field: crf.ChainModel, texts: pd.Series, spans: bool) -> tuple[np.ndarray, list[list[dict]]]:
-    """Expected number of toxic words of each text, and the offending spans."""
-    amount = np.zeros(len(texts))
+    """Expected number of toxic words in the worst passage of each text, and all offending
+    spans."""
+    marks: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
     found: list[list[dict]] = [[] for _ in range(len(texts))]
     shift = np.zeros(len(texts), np.int64)  # characters of a text's earlier pieces
     for numbers, pieces in crf.cut_texts(texts):
         words = crf.split_words(pieces)
         toxic = field.label(words)[:, 1]
         owner = numbers[words.text]
-        amount += np.bincount(owner, toxic, len(texts))
+        new = np.flatnonzero(np.diff(words.text, prepend=-1))
+        for i, part in zip(owner[new], np.split(toxic, new[1:]) if len(new) else ()):
+            marks[i].append(part)
         if spans:
             chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
             begin = np.cumsum([0, *(len(p) + 1 for p in pieces)])
@@ -91,24 +106,24 @@ def _amounts(field: crf.ChainModel, texts: pd.Series, spans: bool) -> tuple[np.n
                 )
             for i, piece in enumerate(numbers):
                 shift[piece] += chars[begin[i + 1]] - chars[begin[i]] - 1
-    return amount, found
+    return np.array([worst_passage(np.concatenate(m)) if m else 0.0 for m in marks]), found
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
                  toxic: str = "toxic", texts: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Learn from ``labels`` (``key``, ``toxic`` 0 or 1) joined to ``docs``.
 
-    At most about ``texts`` labelled rows are used, with texts of at most
-    ``SAMPLE_CHARS`` characters; rows with a NULL label are left out. A rare class is drawn
+    At most about ``texts`` labelled rows are used, and ``SAMPLE_CHARS`` characters of each;
+    rows with a NULL label or text are left out. A rare class is drawn
     more densely, and weights give the curve the shares of all labels again. Without both
     classes every score is the share of toxic labels (0 without labels).
     """
     known = labels.where(F.col(toxic).isNotNull()).select(F.col(key).alias("_key"), F.col(toxic).alias("_toxic"))
     sample = F.broadcast(labelled_sample(known, F.col("_key"), F.col("_toxic") > 0, texts, LABEL_TEXTS))  # few small rows
     rows = (
-        docs.where(F.length(text) <= SAMPLE_CHARS)
+        docs.where(F.col(text).isNotNull())
         .join(sample, F.col(key) == F.col("_key"))
-        .select(F.col(text).alias("text"), (F.col("_toxic") > 0).alias("toxic"), "_weight")
+        .select(stretch(F.col(text), F.col(key), SAMPLE_CHARS).alias("text"), (F.col("_toxic") > 0).alias("toxic"), "_weight")
         .toPandas()
         .sort_values(["text", "toxic"])
     )

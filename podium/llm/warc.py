@@ -31,8 +31,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.text import written
-from podium.session import scratch_dir
+from podium.session import scratch_dir, written
 
 #: An archive file is closed beyond this size.
 ARCHIVE_BYTES = 1_000_000_000
@@ -40,6 +39,8 @@ LINES_PER_BLOCK = 3000
 #: Ranges of one file that lie closer than this are read together, up to the size below.
 GAP_BYTES = 64_000
 READ_BYTES = 8_000_000
+#: Bytes of records that a task reads back at most, about.
+TASK_BYTES = 128_000_000
 DATE = "1970-01-01T00:00:00Z"  # pages carry no capture time
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -292,14 +293,21 @@ def read_archives(captures: DataFrame, folder: str, payloads: bool = True) -> Da
                 yield _frame([tuple(r.values()) for r in records], names)
                 i = j
 
-    stretch = F.floor(F.col("offset") / (8 * READ_BYTES))  # a file's parts can be read by several tasks
-    near = captures.repartition("file", stretch).sortWithinPartitions("file", "offset")
+    # The rows are tiny next to the records behind them, so these decide the number of tasks.
+    size = captures.agg(F.sum("length")).first()[0] or 0
+    tasks = max(int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
+    stretch = F.floor(F.col("offset") / READ_BYTES)  # a file's parts can be read by several tasks
+    near = captures.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
     return near.mapInPandas(read, RECORD)
 
 
 def archive_and_read(pages: DataFrame, folder: str | None = None, payloads: bool = False) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to archives, index them, look every
-    URL up and read the records back."""
+    URL up and read the records back: one row per page as in ``RECORD``.
+
+    NULL and empty pages have an empty payload, NULL and odd URLs an index key all the same.
+    Pages with equal ids or texts each have their record; other columns are not looked at.
+    """
     folder = folder or scratch_dir(pages.sparkSession, "archives")
     captures = write_archives(pages, f"{folder}/warc")
     index = CaptureIndex.build(captures, f"{folder}/index")
