@@ -15,6 +15,8 @@ ends goes into sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import heapq
+import os
+import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -33,7 +35,7 @@ END_TOKEN = 2
 #: Tokens packed together; a task holds about this many ids of four bytes.
 TOKENS_AT_ONCE = 512 * SEQUENCE_TOKENS
 #: Words whose ids a Python worker remembers.
-WORDS_REMEMBERED = 500_000
+WORDS_REMEMBERED = 1_000_000
 _ID_BYTES = 4
 
 
@@ -64,12 +66,13 @@ def token_encoder(definition: str) -> Callable[[str], bytes]:
     Strings that look like special tokens are ordinary text. If the tokenizer treats words
     between blanks independently, each distinct word is encoded once and remembered.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
     def encode(texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
+        return [struct.pack(f"<{len(f)}I", *f.ids) for f in found]
 
     whole, *words = encode(["one two\nthree", "one", "two", "three"])
     if whole != b"".join(words):
@@ -78,7 +81,7 @@ def token_encoder(definition: str) -> Callable[[str], bytes]:
 
     def encode_words(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
+        new = list(set(words).difference(known))
         if len(known) + len(new) > WORDS_REMEMBERED:
             known.clear()
             new = list(set(words))
