@@ -209,7 +209,7 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     rows = _grouped(docs, text, key).select("component", F.struct(F.col("key").isNull(), "key", "version").alias("row"))
     rows = written(rows.groupBy("component", "row").agg(F.count("*").alias("n")), "group-rows")
     kept = rows.groupBy("component").agg(F.min_by(F.struct("row", "n"), "row").alias("kept")).select("component", "kept.*")
-    gone = rows.join(kept.select("component", F.col("row").alias("first")), "component").where("row != first")
+    gone = rows.join(kept.select("row"), "row", "left_anti")  # by row, so a large group is spread
 
     def listed(found: DataFrame, purpose: str) -> DataFrame:
         return written(found.select(F.col("row.key").alias("_key"), F.col("row.version").alias("_version")), purpose)
