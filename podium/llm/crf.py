@@ -25,6 +25,11 @@ FEATURE_BITS = 17
 NGRAMS = (2, 3, 4, 5)
 #: Bytes of text handled at once; longer texts are cut between words.
 SLICE_BYTES = 2_000_000
+#: Distinct words whose features are found at once, and (word, feature) pairs summed at once.
+WORDS_AT_ONCE = 100_000
+PAIRS_AT_ONCE = 4_000_000
+#: Values (steps x chains x labels) that forward-backward holds at once in each array.
+CELLS_AT_ONCE = 1_000_000
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x100000001B3
@@ -67,10 +72,15 @@ def split_words(texts: Sequence[bytes]) -> Words:
     starts, ends = np.flatnonzero(inside == 1), np.flatnonzero(inside == -1)
     bounds = np.cumsum([len(t) + 1 for t in texts])
     text = np.searchsorted(bounds, starts, "right")
-    # A span's hash is a difference of prefix sums, shifted back to the span's start.
-    sums = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)))
-    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    codes = (sums[ends - 1] - before) * _powers(_INVERSE, len(data))[starts]
+    # A span's hash is a difference of prefix sums, shifted back to the span's start. It does
+    # not depend on where the sums begin, so a stretch of words is hashed at a time.
+    codes = np.empty(len(starts), np.uint64)
+    for part in in_slices((np.diff(starts, append=len(data))).tolist(), SLICE_BYTES // 4):
+        low, high = starts[part.start], ends[part.stop - 1]
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, high - low), out=sums[1:])
+        begin = starts[part] - low
+        codes[part] = (sums[ends[part] - low] - sums[begin]) * _powers(_INVERSE, high - low)[begin]
     kind, distinct = pd.factorize(codes)
     first = np.empty(len(distinct), np.int64)
     first[kind[::-1]] = np.arange(len(kind) - 1, -1, -1)
@@ -79,7 +89,16 @@ def split_words(texts: Sequence[bytes]) -> Words:
 
 def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """(distinct word, feature) pairs, as two arrays."""
-    starts, ends = words.starts[words.first], words.ends[words.first]
+    parts = [_features(words, i) for i in range(0, len(words.first), WORDS_AT_ONCE)]
+    if not parts:
+        return np.zeros(0, np.int32), np.zeros(0, np.int32)
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _features(words: Words, begin: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ``WORDS_AT_ONCE`` distinct words from number ``begin``."""
+    first = words.first[begin : begin + WORDS_AT_ONCE]
+    starts, ends = words.starts[first], words.ends[first]
     sizes = ends - starts + 2  # one blank on either side marks the affixes
     owner = np.repeat(np.arange(len(sizes)), sizes)
     offset = np.cumsum(sizes) - sizes
@@ -101,7 +120,16 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     lexicon = np.add.reduceat(terms, offset) if len(sizes) else np.zeros(0, np.uint64)
     owners.append(np.arange(len(sizes)))
     codes.append((lexicon * _PRIME) >> shift)
-    return np.concatenate(owners), np.concatenate(codes).astype(np.int64)
+    return (np.concatenate(owners) + begin).astype(np.int32), np.concatenate(codes).astype(np.int32)
+
+
+def _sums(groups: np.ndarray, table: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """For each group the sum of ``table[places]``, a stretch of pairs at a time."""
+    total = np.zeros(size)
+    for i in range(0, len(groups), PAIRS_AT_ONCE):
+        part = slice(i, i + PAIRS_AT_ONCE)
+        total += np.bincount(groups[part], table[places[part]], size)
+    return total
 
 
 @dataclass
@@ -132,17 +160,29 @@ class ChainModel:
     def scores(self, owner: np.ndarray, codes: np.ndarray, n: int) -> np.ndarray:
         """Summed feature weights of ``n`` distinct words, one column per label."""
         return np.stack(
-            [np.bincount(owner, w[codes], n) for w in self.weights.T], axis=1
+            [_sums(owner, w, codes, n) for w in self.weights.T], axis=1
         )
 
     def marginals(self, scores: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward over ``scores[word, label]``: the probability of each label
         for each word, and the expected number of moves between labels."""
-        rows, steps = chains.at.shape
         k = len(self.labels)
-        real = (chains.at >= 0).T[:, :, None]
-        local = np.exp(scores - scores.max(1, keepdims=True)) if len(scores) else scores
-        given = np.where(real, local[chains.at.T] if len(local) else 1.0, 1.0)
+        out, expected = np.empty((len(scores), k)), np.zeros((k, k))
+        local = np.exp(scores - scores.max(1, keepdims=True)) if len(scores) else np.ones((1, k))
+        rows = max(1, CELLS_AT_ONCE // (chains.at.shape[1] * k))
+        for i in range(0, len(chains.at), rows):
+            at = chains.at[i : i + rows].T
+            both, moved = self._forward_backward(local, at)
+            out[at[at >= 0]] = both[at >= 0]
+            expected += moved
+        return out, expected
+
+    def _forward_backward(self, local: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for some chains; ``at[step, chain]`` is a row of ``local`` or -1."""
+        steps, rows = at.shape
+        k = len(self.labels)
+        real = (at >= 0)[:, :, None]
+        given = np.where(real, local[at], 1.0)
         moves = np.exp(self.moves)
         forward, backward = np.empty((steps, rows, k)), np.ones((steps, rows, k))
         state = np.full((rows, k), 1.0 / k)
@@ -159,11 +199,7 @@ class ChainModel:
             expected += (part.T @ ahead) * moves
             backward[t - 1] = np.where(real[t], joint / joint.sum(1, keepdims=True), 1.0)
         both = forward * backward
-        both /= both.sum(2, keepdims=True)
-        out = np.empty((len(scores), k))
-        kept = chains.at.T >= 0
-        out[chains.at.T[kept]] = both[kept]
-        return out, expected
+        return both / both.sum(2, keepdims=True), expected
 
     def label(self, words: Words) -> np.ndarray:
         """Marginal probability of each label for each word."""
@@ -204,7 +240,7 @@ def fit(
         found, expected = model.marginals(scores[words.kind], chains)
         missing = seen - np.stack([np.bincount(words.kind, found[:, j], kinds) for j in range(k)], 1)
         slope = np.stack(
-            [np.bincount(codes, missing[owner, j], 1 << FEATURE_BITS) for j in range(k)], 1
+            [_sums(codes, missing[:, j], owner, 1 << FEATURE_BITS) for j in range(k)], 1
         )
         slopes = (slope / len(target), (moved - expected) / len(target))
         for param, gain, (mean, square) in zip((model.weights, model.moves), slopes, memory):
