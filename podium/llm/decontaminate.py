@@ -152,7 +152,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", key
     )
     same = (
         docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        .join(windows, F.col("key").eqNullSafe(F.col("doc")))
+        # Merged at any size, so that time and disk grow evenly with the documents.
+        .join(windows.hint("merge"), F.col("key").eqNullSafe(F.col("doc")))
         .select("doc", F.xxhash64("text").alias("version"), F.inline(cut))
         .join(known, "passage")
     )
