@@ -99,6 +99,36 @@ def test_runs_count_lines_over_many_batches(spark):
     runs.close()
 
 
+def test_merging_runs_neither_sorts_nor_shuffles_them(spark):
+    runs = line_dedup.LineRuns(spark, min_docs=3, runs_per_level=9)
+    for step in (1, 7, 11):
+        runs.add(spark.range(0, 10_000, step).selectExpr("xxhash64(id) AS high", "id AS low", "1L AS docs"))
+    with line_dedup.stored_order(spark):
+        merged = runs.merged(runs.levels[0][:2])
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Sort [" not in plan and "Exchange" not in plan
+    assert merged.count() == 10_000 and merged.where("docs = 2").count() == 1429
+    assert sorted(r.low for r in runs.frequent().collect()) == list(range(0, 10_000, 77))
+    runs.close()
+
+
+def test_later_deliveries_count_on_top_of_stored_runs(spark, docs, scratch):
+    def kept(some, **stored):
+        rows = line_dedup.drop_shared_lines(some, min_docs=10, **stored).collect()
+        return {r.doc_id: (r.line_dedup.n_dropped, r.text) for r in rows}
+
+    first, second = docs.where("doc_id % 3 != 0"), docs.where("doc_id % 3 = 0")
+    whole = kept(docs)
+    kept(first, folder=scratch, delivery="monday")
+    later = kept(second, folder=scratch, delivery="tuesday")
+    assert later == {i: whole[i] for i in later} != kept(second)
+    assert later == kept(second, folder=scratch, delivery="tuesday")  # a rerun counts nothing twice
+    assert kept(first, folder=scratch, delivery="monday") == {i: whole[i] for i in whole if i not in later}
+    with pytest.raises(ValueError):
+        line_dedup.drop_shared_lines(docs, min_docs=3, folder=scratch, delivery="wednesday")
+    assert not [d.name for d in spark.catalog.listDatabases() if d.name.startswith("line_runs_") and spark.catalog.listTables(d.name)]
+
+
 def test_quality_measures_equal_brute_force(docs, texts):
     rows = quality.judge_quality(docs).select("doc_id", "quality_rules.*").collect()
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
