@@ -159,30 +159,49 @@ class ChainModel:
 
     def scores(self, owner: np.ndarray, codes: np.ndarray, n: int) -> np.ndarray:
         """Summed feature weights of ``n`` distinct words, one column per label."""
-        return np.stack(
-            [_sums(owner, w, codes, n) for w in self.weights.T], axis=1
-        )
+        out = np.empty((n, len(self.labels)), np.float32)
+        for j, w in enumerate(self.weights.T):
+            out[:, j] = _sums(owner, w, codes, n)
+        return out
 
     def marginals(self, scores: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward over ``scores[word, label]``: the probability of each label
         for each word, and the expected number of moves between labels."""
         k = len(self.labels)
         out, expected = np.empty((len(scores), k)), np.zeros((k, k))
-        local = np.exp(scores - scores.max(1, keepdims=True)) if len(scores) else np.ones((1, k))
-        rows = max(1, CELLS_AT_ONCE // (chains.at.shape[1] * k))
-        for i in range(0, len(chains.at), rows):
-            at = chains.at[i : i + rows].T
-            both, moved = self._forward_backward(local, at)
-            out[at[at >= 0]] = both[at >= 0]
+        for at, both, moved in self._slices(scores, np.arange(len(scores)), chains):
+            out[at] = both
             expected += moved
         return out, expected
 
-    def _forward_backward(self, local: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same for some chains; ``at[step, chain]`` is a row of ``local`` or -1."""
+    def summed(self, scores: np.ndarray, kind: np.ndarray, chains: Chains, group: np.ndarray,
+               groups: int) -> tuple[np.ndarray, np.ndarray]:
+        """Marginals summed over the words of each group, and the expected moves; no array
+        holds all words times all labels. ``scores`` has one row for each kind of word."""
+        k = len(self.labels)
+        out, expected = np.zeros((groups, k), np.float32), np.zeros((k, k))
+        for at, both, moved in self._slices(scores, kind, chains):
+            present, place = np.unique(group[at], return_inverse=True)
+            out[present] += np.stack([np.bincount(place, p, len(present)) for p in both.T], 1)
+            expected += moved
+        return out, expected
+
+    def _slices(self, scores: np.ndarray, kind: np.ndarray,
+                chains: Chains) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some chains at a time: their words, those words' marginals and the expected moves."""
+        rows = max(1, CELLS_AT_ONCE // (chains.at.shape[1] * len(self.labels)))
+        for i in range(0, len(chains.at), rows):
+            at = chains.at[i : i + rows].T
+            given = scores[kind[at]].astype(float)
+            both, moved = self._forward_backward(np.exp(given - given.max(2, keepdims=True)), at)
+            yield at[at >= 0], both[at >= 0], moved
+
+    def _forward_backward(self, given: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for some chains: ``given[step, chain, label]``, where ``at`` is not -1."""
         steps, rows = at.shape
         k = len(self.labels)
         real = (at >= 0)[:, :, None]
-        given = np.where(real, local[at], 1.0)
+        given = np.where(real, given, 1.0)
         moves = np.exp(self.moves)
         forward, backward = np.empty((steps, rows, k)), np.ones((steps, rows, k))
         state = np.full((rows, k), 1.0 / k)
@@ -207,6 +226,12 @@ class ChainModel:
         scores = self.scores(owner, codes, len(words.first))
         return self.marginals(scores[words.kind], Chains.of(words.text))[0]
 
+    def shares(self, words: Words, group: np.ndarray, groups: int) -> np.ndarray:
+        """Marginal probabilities of each label, summed over the words of each group."""
+        owner, codes = features(words)
+        scores = self.scores(owner, codes, len(words.first))
+        return self.summed(scores, words.kind, Chains.of(words.text), group, groups)[0]
+
 
 def fit(
     texts: Sequence[bytes],
@@ -226,29 +251,32 @@ def fit(
     target = np.asarray(word_labels, np.int64)
     owner, codes = features(words)
     k, kinds = len(labels), len(words.first)
-    model = ChainModel(labels, np.zeros((1 << FEATURE_BITS, k)), np.zeros((k, k)))
+    model = ChainModel(labels, np.zeros((1 << FEATURE_BITS, k), np.float32), np.zeros((k, k)))
     chains = Chains.of(words.text)
     if not len(target):
         return model
-    seen = np.stack([np.bincount(words.kind, target == j, kinds) for j in range(k)], 1)
+    seen = np.zeros((kinds, k), np.float32)
+    for j in range(k):
+        seen[:, j] = np.bincount(words.kind[target == j], minlength=kinds)
     pairs = (chains.at[:, :-1] >= 0) & (chains.at[:, 1:] >= 0)
     moved = np.zeros((k, k))
     np.add.at(moved, (target[chains.at[:, :-1][pairs]], target[chains.at[:, 1:][pairs]]), 1)
     memory = [(np.zeros_like(p), np.zeros_like(p)) for p in (model.weights, model.moves)]
+
+    def rise(param: np.ndarray, slope: np.ndarray, mean: np.ndarray, square: np.ndarray, turn: int) -> None:
+        gain = slope - penalty * param
+        mean += 0.1 * (gain - mean)
+        square += 0.01 * (gain**2 - square)
+        param += step * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
+
     for turn in range(1, rounds + 1):
         scores = model.scores(owner, codes, kinds)
-        found, expected = model.marginals(scores[words.kind], chains)
-        missing = seen - np.stack([np.bincount(words.kind, found[:, j], kinds) for j in range(k)], 1)
-        slope = np.stack(
-            [_sums(codes, missing[:, j], owner, 1 << FEATURE_BITS) for j in range(k)], 1
-        )
-        slopes = (slope / len(target), (moved - expected) / len(target))
-        for param, gain, (mean, square) in zip((model.weights, model.moves), slopes, memory):
-            gain = gain - penalty * param
-            mean += 0.1 * (gain - mean)
-            square += 0.01 * (gain**2 - square)
-            param += step * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
-    model.weights = model.weights.astype(np.float32)
+        missing, expected = model.summed(scores, words.kind, chains, words.kind, kinds)
+        np.subtract(seen, missing, out=missing)
+        rise(model.moves, (moved - expected) / len(target), *memory[1], turn)
+        for j in range(k):  # one label's weights at a time
+            slope = _sums(codes, missing[:, j], owner, 1 << FEATURE_BITS) / len(target)
+            rise(model.weights[:, j], slope, *(m[:, j] for m in memory[0]), turn)
     return model
 
 

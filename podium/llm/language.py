@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm import crf
+from podium.llm.text import stretch
 
-#: Most labelled texts that a model is fitted on, and the longest of them.
+#: Most labelled texts that a model is fitted on, and how much is read of each: of a longer
+#: one, a stretch at a place that depends on its key.
 SAMPLE_TEXTS = 1000
 SAMPLE_CHARS = 20_000
 #: Texts of each label that a sample holds at least, where there are so many.
@@ -46,13 +48,13 @@ def labelled_sample(docs: DataFrame, key: Column, label: Column, texts: int = SA
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                   texts: int = SAMPLE_TEXTS) -> crf.ChainModel:
-    """Learn from labelled texts: a sample of at most about ``texts`` rows whose text has
-    at most ``SAMPLE_CHARS`` characters, with rare languages drawn more densely. Rows with
-    a NULL language are not used."""
-    known = docs.where(F.col(lang).isNotNull() & (F.length(text) <= SAMPLE_CHARS))
+    """Learn from labelled texts: a sample of at most about ``texts`` rows, with rare
+    languages drawn more densely, and ``SAMPLE_CHARS`` characters of each. Rows with a NULL
+    language or text are not used."""
+    known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sample = labelled_sample(known.select(key, text, lang), F.col(key), F.col(lang), texts)
     rows = (
-        sample.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+        sample.select(stretch(F.col(text), F.col(key), SAMPLE_CHARS).alias("text"), F.col(lang).alias("lang"))
         .toPandas()
         .sort_values(["lang", "text"])
     )
@@ -70,9 +72,7 @@ def language_shares(model: crf.ChainModel, texts: pd.Series) -> np.ndarray:
     sums = np.zeros((len(texts), len(model.labels)))
     for numbers, pieces in crf.cut_texts(texts):
         words = crf.split_words(pieces)
-        found = model.label(words)
-        for j in range(len(model.labels)):
-            sums[:, j] += np.bincount(numbers[words.text], found[:, j], len(texts))
+        sums += model.shares(words, numbers[words.text], len(texts))
     return sums
 
 
