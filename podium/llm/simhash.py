@@ -10,6 +10,8 @@ dealt out by these agreeing blocks, and each task joins the binary trie of its
 fingerprints with itself: pairs of nodes are traversed together, differing bits add up,
 and a pair ends once it exceeds the budget or once all its members are known to be
 connected. Each task returns at most one link per fingerprint and key, never all pairs.
+A key that very many fingerprints share is cut into blocks, and every two blocks meet in a
+task of their own.
 """
 
 from __future__ import annotations
@@ -133,12 +135,28 @@ def trie_links(codes: np.ndarray, starts: np.ndarray, max_bits: int = MAX_BITS)
     return groups.root
 
 
+def _in_blocks(keyed: DataFrame, rows_at_once: int) -> DataFrame:
+    """Add ``blocks``, the number of a pair of blocks of the row's key. Pairs hold about half
+    of ``rows_at_once`` rows at most, and any two rows of a key share one; keys without more
+    rows than that are a single pair."""
+    rows = keyed.groupBy("mask", "key").agg(F.count("*").alias("rows")).where(F.col("rows") > rows_at_once // 2)
+    large = written(rows.select("mask", "key", F.ceil(4 * F.col("rows") / rows_at_once).alias("n")), "large-keys")
+    slot = F.pmod(F.xxhash64("code"), F.col("n"))
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("n") - 1), slot)
+    pairs = F.transform(others, lambda other: F.least(slot, other) * F.col("n") + F.greatest(slot, other))
+    return keyed.join(large, ["mask", "key"], "left").select(
+        *keyed.columns, F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("blocks")
+    )
+
+
 def _key_links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame]:
-    """Links inside each key of rows sorted by (mask, key, code); whole keys are held
-    together, many at a time."""
+    """Links inside each group of rows sorted by (mask, key, blocks, code); whole groups are
+    held together, many at a time."""
+    group = ["mask", "key", "blocks"]
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        new = (rows["mask"].diff() != 0) | (rows["key"].diff() != 0)
+        names = rows[group].to_numpy()
+        new = np.append(True, (names[1:] != names[:-1]).any(axis=1))
         codes = rows["code"].to_numpy(np.int64).view(np.uint64) ^ np.uint64(1 << 63)
         root = trie_links(codes, np.flatnonzero(new), max_bits)
         ids = rows["id"].to_numpy()
@@ -150,7 +168,8 @@ def _key_links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.Da
         held.append(batch)
         if sum(map(len, held)) >= ROWS_AT_ONCE:
             rows = pd.concat(held, ignore_index=True)
-            last = (rows["mask"] == rows["mask"].iloc[-1]) & (rows["key"] == rows["key"].iloc[-1])
+            names = rows[group].to_numpy()
+            last = (names == names[-1]).all(axis=1)
             held = [rows[last]]
             yield links(rows[~last].reset_index(drop=True))
     if held:
@@ -182,15 +201,18 @@ def _grouped(docs: DataFrame, text: str, key: str, shingle: int = SHINGLE_WORDS,
     )
     prints = written(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), code_of(F.col(text)).alias("code")), "prints")
     firsts = written(prints.groupBy("code").agg(F.min("key").alias("first")), "distinct-prints")
-    masks = key_masks(firsts.count(), max_bits)
+    codes = firsts.count()
+    masks = key_masks(codes, max_bits)
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keyed = firsts.select(
         F.col("code"), F.col("code").alias("id"),
         F.posexplode(F.array(*[F.col("code").bitwiseAND(F.lit(m).cast("long")) for m in signed])).alias("mask", "key"),
     )
+    # Without more fingerprints than that in all, no key can have more.
+    keyed = _in_blocks(keyed, ROWS_AT_ONCE) if codes > ROWS_AT_ONCE // 2 else keyed.withColumn("blocks", F.lit(0).cast("long"))
     links = (
-        keyed.repartition("mask", "key")
-        .sortWithinPartitions("mask", "key", "code")
+        keyed.repartition("mask", "key", "blocks")
+        .sortWithinPartitions("mask", "key", "blocks", "code")
         .mapInPandas(lambda rows: _key_links(rows, max_bits), "a long, b long")
     )
     groups = connected_components(links, "a", "b")

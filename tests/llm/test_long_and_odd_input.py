@@ -4,16 +4,18 @@ texts but the manual's are made up for the test."""
 import base64
 import random
 import re
+import tracemalloc
 from itertools import product
 from pydoc_data import topics
 
+import brute_force as brute
 import numpy as np
 import pandas as pd
 import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from podium.llm import crf, decontaminate, line_dedup, mixing, quality, simhash, toxicity
+from podium.llm import crf, decontaminate, language, line_dedup, mixing, quality, simhash, toxicity
 from podium.llm.html_text import main_text
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -106,6 +108,50 @@ def test_marginals_equal_a_sum_over_all_paths():
     assert np.allclose(found, want) and np.allclose(expected, moved)
 
 
+def test_fitting_many_languages_takes_bounded_memory():
+    rng = random.Random(8)
+    labels = [f"l{i:03}" for i in range(150)]
+    texts, numbers = [], []
+    for i in range(600):
+        own = [f"{chr(97 + i % 150 // 26)}{chr(97 + i % 150 % 26)}{chr(97 + rng.randrange(26))}o" for _ in range(300)]
+        texts.append(" ".join(own).encode())
+        numbers += [i % 150] * 300
+    tracemalloc.start()
+    model = crf.fit(texts, np.array(numbers), labels, rounds=3)
+    shares = language.language_shares(model, pd.Series([t.decode() for t in texts]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6
+    assert (shares.argmax(1) == np.arange(600) % 150).mean() > 0.95
+
+
+def test_languages_found_only_in_long_texts_are_learned(spark):
+    rng = random.Random(9)
+    speech = lambda syllables, n: " ".join("".join(rng.choices(syllables, k=3)) for _ in range(n))
+    rows = [(i, speech(["ka", "to", "mi"], 40), "short") for i in range(20)]
+    rows += [(i, speech(["brez", "ulf", "ond"], 5000), "long") for i in range(20, 24)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING"))
+    shares = language.language_shares(model, pd.Series([speech(["brez", "ulf", "ond"], 9), speech(["ka", "to", "mi"], 9)]))
+    assert [model.labels[i] for i in shares.argmax(1)] == ["long", "short"]
+
+
+def test_keys_of_very_many_fingerprints_are_cut_into_blocks(spark, monkeypatch):
+    rng = random.Random(10)
+    base = [f"w{rng.randrange(300)}" for _ in range(400)]
+    texts = {}
+    for i in range(150):
+        copy = list(base)
+        for _ in range(rng.randrange(12)):
+            copy[rng.randrange(400)] = f"x{rng.randrange(300)}"
+        texts[i] = " ".join(copy)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id LONG, text STRING")
+    want = brute.groups({i: brute.simhash(t) for i, t in texts.items()})
+    assert 1 < len(set(want.values())) < 100
+    for rows_at_once in (20, simhash.ROWS_AT_ONCE):
+        monkeypatch.setattr(simhash, "ROWS_AT_ONCE", rows_at_once)
+        assert {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()} == want
+
+
 def test_a_popular_phrase_multiplies_no_rows(spark):
     rng = random.Random(6)
     words = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
