@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.evaluate import roc_auc
 from podium.operators.joins import join_null_safe
-from podium.operators.models import score
+from podium.operators.models import chances, score
 from podium.operators.running import hex_prefix_bucket, running_totals
 from podium.operators.split import split_hash
 from podium.plans import runs
@@ -124,38 +126,51 @@ def feature_reliance(model_path: str, test: DataFrame, seed: int = 42) -> DataFr
 
 # Explanations -----------------------------------------------------------------------------------
 
+EXPLANATIONS_DDL = (
+    "resultId BIGINT, feature STRING, value DOUBLE, average_value DOUBLE, contribution DOUBLE, "
+    "average_proba DOUBLE, predicted_proba DOUBLE"
+)
+
+
 def prediction_explanations(model_path: str, training: DataFrame, test: DataFrame) -> DataFrame:
     """What each feature adds to every test row's chance of winning (Shapley values).
 
     The row is compared with the average training row. A feature's contribution is the
     change in probability when its value replaces the average, over all orders in which the
     features can be replaced. Every mix of average and own values is scored once with the
-    saved model, 512 for nine features; a row's mixes stay in its task and are summed up
-    there.
+    saved model, 512 for nine features, and summed up where the row is: no mix is ever a row.
     """
     model, _, _, run_id = runs.load_run(test.sparkSession, model_path)
     n = len(FEATURE_COLUMNS)
     means = training.agg(*[F.avg(c).alias(c) for c in FEATURE_COLUMNS]).first()
-    own = [F.col(f"_own_{c}") for c in FEATURE_COLUMNS]
-    taken = [F.col("_mix").bitwiseAND(F.lit(1 << i)) != 0 for i in range(n)]
-    mixes = test.select(
-        "resultId", *[F.col(c).cast("double").alias(f"_own_{c}") for c in FEATURE_COLUMNS],
-        F.explode(F.sequence(F.lit(0), F.lit(2**n - 1))).alias("_mix"),
-    ).select("*", *[F.when(t, o).otherwise(means[c]).alias(c) for t, o, c in zip(taken, own, FEATURE_COLUMNS)])
-    # Share of all orders in which exactly a given set of s other features comes first.
-    share = F.array(*[F.lit(1 / (n * math.comb(n - 1, s))) for s in range(n)])
-    size = F.bit_count("_mix").cast("int")
-    proba = F.col(PROBA)
-    summed = score(model, mixes).groupBy("resultId", *own).agg(
-        F.max(F.when(size == 0, proba)).alias("average_proba"), F.max(F.when(size == n, proba)).alias(PROBA),
-        *[F.sum(F.when(t, proba * F.get(share, size - 1)).otherwise(-proba * F.get(share, size))).alias(c)
-          for t, c in zip(taken, FEATURE_COLUMNS)],
-    )
-    features = F.array(*[
-        F.struct(F.lit(c).alias("feature"), o.alias("value"), F.lit(means[c]).alias("average_value"), F.col(c).alias("contribution"))
-        for o, c in zip(own, FEATURE_COLUMNS)
-    ])
-    return summed.select("resultId", F.inline(features), "average_proba", PROBA, F.lit(run_id).alias("run_id"))
+    average = [float(means[c]) for c in FEATURE_COLUMNS]
+    chance = chances(model)
+    # Share of all orders in which exactly the given other features come first.
+    share = np.array([1 / (n * math.comb(n - 1, mix.bit_count())) for mix in range(2 ** (n - 1))])
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = [np.arange(2**n) >> i & 1 == 1 for i in range(n)]
+        for batch in batches:
+            for first in range(0, batch.num_rows, 200):
+                part = batch.slice(first, 200)
+                own = [c.to_numpy() for c in part.columns[1:]]
+                probas = chance([np.where(t, o[:, None], a).ravel() for t, o, a in zip(taken, own, average)]).reshape(-1, 2**n)
+                steps = []
+                for i in range(n):
+                    pairs = probas.reshape(len(probas), -1, 2, 2**i)
+                    steps.append((pairs[:, :, 1] - pairs[:, :, 0]).reshape(len(probas), -1) @ share)
+                rows = len(probas)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.repeat(part.column(0).to_numpy(), n)), pa.array(list(FEATURE_COLUMNS) * rows),
+                        pa.array(np.stack(own, 1).ravel()), pa.array(np.tile(average, rows)), pa.array(np.stack(steps, 1).ravel()),
+                        pa.array(np.repeat(probas[:, 0], n)), pa.array(np.repeat(probas[:, -1], n)),
+                    ],
+                    ["resultId", "feature", "value", "average_value", "contribution", "average_proba", PROBA],
+                )
+
+    rows = test.select("resultId", *[F.col(c).cast("double") for c in FEATURE_COLUMNS])
+    return rows.mapInArrow(explain, EXPLANATIONS_DDL).withColumn("run_id", F.lit(run_id))
 
 
 # Retraining -----------------------------------------------------------------------------------

@@ -113,6 +113,21 @@ def test_explanations_average_over_all_orders(spark, scratch, tables):
     assert all(steps[f] / len(orders) == pytest.approx(rows[f].contribution, abs=0.05 * largest) for f in FEATURE_COLUMNS)
 
 
+def test_explanations_of_a_forest_make_no_rows_of_the_mixes(spark, scratch, tables, capsys):
+    store = TableStore(spark, f"{scratch}/store", database="forest_explanations_test")
+    data = runs.prepare(tables)
+    params = dict(runs.FOREST_PARAMS, n_estimators=5)
+    run = runs.train_run(tables, store, f"{scratch}/models", "RandomForest", runs.forest_fitter(params), params, data)
+    found = monitoring.prediction_explanations(run.model_path, data.train, data.test)
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+    rows = found.groupBy("resultId", "predicted_proba", "average_proba").agg({"contribution": "sum", "*": "count"}).collect()
+    assert len(rows) == data.test.count() and {r["count(1)"] for r in rows} == {len(FEATURE_COLUMNS)}
+    assert all(r["sum(contribution)"] == pytest.approx(r.predicted_proba - r.average_proba, abs=1e-9) for r in rows)
+    scores = [r.predicted_proba for r in run.scored.collect()]
+    assert sorted(r.predicted_proba for r in rows) == pytest.approx(sorted(scores), rel=1e-9)
+
+
 def _coefficients(spark, path):
     model, *_ = runs.load_run(spark, path)
     return [model.stages[-1].intercept, *model.stages[-1].coefficients.toArray()]
