@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from podium.functions.numeric import ratio, round_half_even
 from podium.operators.dedup import latest_per_key
 from podium.operators.models import score
-from podium.plans.features import encode_nationalities, entry_rows_of
+from podium.plans.features import ENTRY_COLUMNS, encode_nationalities, entry_rows_of, latest_results
 from podium.plans.quality import assess_versions
 from podium.sources.schemas import SOURCE_DDL, source_schema
 from podium.sources.store import BUCKET_COLUMN, TableStore
@@ -166,7 +166,7 @@ def stream_score_results(
         )
 
     def rescore(batch: DataFrame, _batch_id: int) -> None:
-        latest = latest_per_key(batch, RESULTS_KEY, RESULTS_VERSION)
+        latest = latest_results(batch, list(ENTRY_COLUMNS))
         features = encode_nationalities(entry_rows_of(latest, t), codes)
         scores = score(model, features).select("resultId", "predicted_proba", "predicted_winner")
         versions = latest.select("resultId", "raceId", "driverId", "loaded_at")

@@ -60,6 +60,25 @@ def test_saved_model_scores_in_batch_and_in_a_stream(spark, scratch, settings):
     assert found.read("runs").count() == 1  # nothing was trained again
 
 
+def test_stream_and_batch_score_the_same_of_two_versions_with_one_time(spark, scratch, settings):
+    source = _seasons(spark, f"{scratch}/in")
+    t = SourceTables(spark, source)
+    store = TableStore(spark, f"{scratch}/store", "one_time_test")
+    run = runs.train_run(t, store, f"{scratch}/models", "LogisticRegression", runs.logistic_fitter(), runs.LOGISTIC_PARAMS)
+    # Made up for this test: a second version of every entry with a higher number and a lower grid slot.
+    again = t.results.withColumns({"number": F.lit(10_000), "grid": F.lit(1)})
+    t.results.withColumn("number", F.lit(1)).unionByName(again).write.parquet(f"{scratch}/two/results.parquet")
+    for name in ("races", "drivers", "constructors", "qualifying"):
+        getattr(t, name).write.parquet(f"{scratch}/two/{name}.parquet")
+    settings.set("podium.model", run.model_path)
+    columns = ["resultId", "predicted_proba"]
+    batch, streamed = (
+        sorted(map(tuple, job(spark, f"{scratch}/two").select(columns).collect()))
+        for job in (jobs.score_with_saved_model, jobs.stream_score_results)
+    )
+    assert batch == streamed and len(batch) == 144
+
+
 def test_forest_run_is_recorded(spark, scratch):
     t = SourceTables(spark, _seasons(spark, f"{scratch}/in"))
     store = TableStore(spark, f"{scratch}/store", "forest_run_test")
