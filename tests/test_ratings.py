@@ -46,6 +46,19 @@ def test_strengths_maximise_the_likelihood(spark):
     assert {r.driver: r.entries for r in found} == {d: sum(d == x for _, x, _ in rows) for d in strength}
 
 
+def test_strengths_do_not_depend_on_how_events_are_divided(spark):
+    rng = random.Random(4)
+    orders = {race: [(rng.randrange(6), f"d{d}") for d in rng.sample(range(40), rng.randint(1, 9))] for race in [None, *range(80)]}
+    rows = [(race, driver, place) for race, field in orders.items() for place, driver in field]
+    entries = spark.createDataFrame([*rows, (3, None, 0)], "race LONG, driver STRING, place INT")
+    whole, divided = (
+        {r.driver: r.strength for r in fit_strengths(entries, "race", "driver", "place", block_entries=size).collect()}
+        for size in (1000, 50)
+    )
+    assert max(map(abs, _slopes(orders, divided).values())) < 1e-6
+    assert divided == pytest.approx(whole, rel=1e-7)
+
+
 def test_strengths_of_nobody(spark):
     none = spark.createDataFrame([], "race LONG, driver LONG, place INT")
     assert fit_strengths(none, "race", "driver", "place").count() == 0
